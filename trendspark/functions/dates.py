@@ -55,7 +55,7 @@ def parse_event_date(text: str | Column) -> Column:
     """
     t = _col(text)
     attempts = [
-        F.try_to_date(F.nullif(F.regexp_extract(t, pattern, 1), F.lit("")), F.lit(fmt))
+        F.try_to_date(F.nullif(F.regexp_extract(t, pattern, 1), F.lit("")), fmt)
         for pattern, fmt in DATE_LAYOUTS
     ]
     return F.coalesce(*attempts)
