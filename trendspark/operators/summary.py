@@ -242,6 +242,14 @@ def overall_summary(
             F.col("weakest_month").alias("weakest_month"),
         ).alias("seasonality"),
     )
-    out = attach(attach(scalars, seas, keys), ranked_lists(stats, keys), keys)
     names = [n for n in RANKINGS if n != "top_share"]
-    return out.select(*keys, *SUMMARY_SCALARS, "seasonality", *names)
+    base = attach(scalars, seas, keys)
+    lists = ranked_lists(stats, keys)
+    if keys:
+        out = base.join(lists, on=keys, how="left")
+    else:
+        out = attach(base, lists, keys)
+    empty = F.array().cast(lists.schema[names[0]].dataType)
+    return out.select(
+        *keys, *SUMMARY_SCALARS, "seasonality", *[F.coalesce(F.col(n), empty).alias(n) for n in names]
+    )
