@@ -394,3 +394,18 @@ def onepager_run(spark: SparkSession, tables: str) -> DataFrame:
     jobs.trend_statistics(counts, folder, FEED, write_report=False)
     out = jobs.outputs_under(folder)
     return jobs.onepager_content(spark, counts, out.summary, out.stats, FEED)
+
+
+def last12_pivot(spark: SparkSession, tables: str) -> DataFrame:
+    """Category by last-twelve-months pivot per feed, ordered by the anchor month's count.
+
+    Feeds have different calendars, so month columns are ``m01`` (oldest) to
+    ``m12`` (the anchor) and ``first_month`` says where each feed's run starts.
+    """
+    return series.last_months_pivot(series.dense_counts(_feed_cells(spark, tables), FEED), FEED, 12)
+
+
+def overall_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The nested summary per feed: scalars, seasonality and the five top-5 lists."""
+    cells = _feed_cells(spark, tables)
+    return summary.overall_summary(cells, stats.category_stats(cells, FEED), FEED)
