@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from trendspark.functions.categories import main_category
 from trendspark.functions.dates import month_start, parse_event_date
 from trendspark.sources.records import VERSION
+from trendspark.workspace import materialize
 
 # Lines per block of the two-level prefix sums.
 BLOCK_LINES = 4096
@@ -73,23 +74,33 @@ def prefix_sum(
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over earlier rows (by ``order``) of the same part.
 
-    Rows are summed per block of ``block`` consecutive ``order`` values, block
-    totals are summed over earlier blocks (one small row per block), and each
-    row adds the running sum within its block. No window spans more than one
-    block of rows.
+    Rows are cut into blocks of ``block`` consecutive ``order`` values. One
+    shuffle by (part, block) gives each row its running sum within the block
+    and the block's total; the totals (one small row per block) are summed
+    over earlier blocks and joined back. No window spans more than one block
+    of rows, so a part of any size is spread over many tasks. The annotated
+    rows are checkpointed to the shared folder, so chained prefix sums read
+    each pass's result once instead of recomputing it for every use.
     """
     blk = "_block"
-    b = df.withColumn(blk, F.floor(F.col(order) / block))
-    totals = b.groupBy(*part, blk).agg(F.sum(value).alias("_block_total"))
-    before = Window.partitionBy(*part).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part, blk, F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_offset")
+    in_block = Window.partitionBy(*part, blk).orderBy(order)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    b = (
+        df.withColumn(blk, F.floor(F.col(order) / block))
+        .withColumn("_within", F.coalesce(F.sum(value).over(before), F.lit(0)))
+        .withColumn("_block_total", F.sum(value).over(whole))
+        .withColumn("_first", F.row_number().over(in_block) == 1)
+    )
+    b = materialize(b)
+    earlier = Window.partitionBy(*part).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = b.where("_first").select(
+        *part, blk, F.coalesce(F.sum("_block_total").over(earlier), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy(*part, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         b.join(offsets, on=part + [blk], how="inner")
-        .withColumn(out, (F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))).cast("long"))
-        .drop(blk, "_offset")
+        .withColumn(out, (F.col("_offset") + F.col("_within")).cast("long"))
+        .drop(blk, "_offset", "_within", "_block_total", "_first")
     )
 
 
