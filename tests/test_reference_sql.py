@@ -19,5 +19,5 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 
 def test_every_reference_has_a_query():
-    missing = [n for n in REFERENCE_SQL if not hasattr(queries, n) and n != "streaming_monthly_counts"]
+    missing = [n for n in REFERENCE_SQL if not hasattr(queries, n)]
     assert missing == []

@@ -44,6 +44,11 @@ _MERGED = """(SELECT * EXCLUDE (rn) FROM (
   WHERE rn = 1)"""
 
 
+def monthly_counts_sql(source: str) -> str:
+    """Monthly counts per main category of the records of a table or subquery."""
+    return f"SELECT * FROM {_counts(source)}"
+
+
 def _grid(cells: str, seg: str) -> str:
     """Dense grid CTEs over a cells relation (seg, ym, main_cat, cnt)."""
     return f"""cells AS {cells},
@@ -170,8 +175,6 @@ REFRESHED_MONTHLY_COUNTS_SQL = f"SELECT * FROM {_counts(_ALL_ROWS)}"
 
 REFRESHED_CATEGORY_STATS_SQL = _one_segment_stats(_counts(_ALL_ROWS))
 
-STREAMING_MONTHLY_COUNTS_SQL = f"SELECT * FROM {_counts('preprint_batches')}"
-
 MERGED_MONTHLY_COUNTS_SQL = f"SELECT * FROM {_counts(_MERGED)}"
 
 MERGED_CATEGORY_STATS_SQL = _one_segment_stats(_counts(_MERGED))
@@ -261,6 +264,63 @@ SELECT feed, latest_month, total_last12, total_prev12, total_yoy_pct, total_yoy_
 
 TREND_STATISTICS_RUN_SQL = CATEGORY_STATS_SQL
 
+# Report text. printf rounds the double exactly, as a Python format does.
+_MONTH_NAME = "strftime(make_date(2000, {m}, 1), '%b')"
+
+_REPORT_SCALARS = f"""{_FEED_SCALARS},
+rep AS (SELECT o.*, COALESCE({_MONTH_NAME.format(m='s.strongest_month')}, 'N/A') AS peak,
+               COALESCE({_MONTH_NAME.format(m='s.weakest_month')}, 'N/A') AS low
+        FROM overall o JOIN seas s USING (feed))"""
+
+
+def _numbered(items: str, names: str) -> str:
+    """Explode a per-feed list of items, dropping nulls, with positions from 1."""
+    return f"""SELECT feed, pos::INT AS position, {names} FROM (
+  SELECT feed, unnest(l) AS item, generate_subscripts(l, 1) AS pos
+  FROM (SELECT feed, list_filter({items}, lambda x: x IS NOT NULL) AS l FROM rep))"""
+
+
+_HIGHLIGHT_ITEMS = """[
+  'Latest month: ' || latest_month,
+  CASE WHEN total_prev12 > 0
+       THEN '12M uploads vs prior: ' || printf('%,d', total_last12) || ' vs ' || printf('%,d', total_prev12)
+       ELSE '12M uploads: ' || printf('%,d', total_last12) END,
+  CASE WHEN total_yoy_pct IS NULL THEN 'YoY change: N/A'
+       ELSE 'YoY change: ' || printf('%+.2f', total_yoy_pct) || '% (' || printf('%+,d', total_yoy_change) || ')' END,
+  'Rolling avg (6/12M): ' || printf('%,.0f', rolling6_avg) || ' / ' || printf('%,.0f', rolling12_avg),
+  'Trend slope: ' || printf('%+.1f', trend_slope) || ' papers/mo (' || printf('%+.2f', trend_slope_pct) || '%)',
+  CASE WHEN cagr_5yr IS NOT NULL THEN '5Y CAGR: ' || printf('%+.2f', cagr_5yr * 100) || '%' END,
+  'Seasonality: peak ' || peak || ' · low ' || low]"""
+
+HIGHLIGHTS_SQL = f"{_REPORT_SCALARS}\n{_numbered(_HIGHLIGHT_ITEMS, 'item AS text')}"
+
+_KEY_METRIC_ITEMS = """[
+  {'label': '12M Uploads', 'value': printf('%,d', total_last12)},
+  {'label': 'YoY Change', 'value': CASE WHEN total_yoy_pct IS NULL THEN 'N/A'
+       ELSE printf('%+.2f', total_yoy_pct) || '% / ' || printf('%+,d', total_yoy_change) END},
+  {'label': 'Rolling Avg (6/12M)', 'value': printf('%,.0f', rolling6_avg) || ' / ' || printf('%,.0f', rolling12_avg)},
+  {'label': 'Trend Slope (Δ / %)', 'value': printf('%+.1f', trend_slope) || ' / ' || printf('%+.2f', trend_slope_pct) || '%'},
+  {'label': 'Seasonality (Peak / Low)', 'value': peak || ' / ' || low},
+  CASE WHEN cagr_5yr IS NOT NULL THEN {'label': '5Y CAGR', 'value': printf('%+.2f', cagr_5yr * 100) || '%'} END]"""
+
+KEY_METRICS_SQL = f"{_REPORT_SCALARS}\n{_numbered(_KEY_METRIC_ITEMS, 'item.label AS label, item.value AS value')}"
+
+
+def _section(title: str, metric: str, desc: bool) -> str:
+    order = "DESC" if desc else "ASC"
+    return f"""SELECT feed, '{title}' AS section, rank::INT AS rank,
+  main_cat || ', YoY ' || printf('%+.1f', yoy_pct) || '%, Δ ' || printf('%+,d', absolute_change)
+    || ', Share ' || printf('%.1f', last12_share_pct) || '%' AS text
+FROM (SELECT *, row_number() OVER (PARTITION BY feed ORDER BY round({metric}, 9) {order}, main_cat) AS rank FROM stats)
+WHERE rank <= 3"""
+
+
+RANKED_SECTIONS_SQL = f"""{_FEED_STATS}
+{_section('Fastest Growing Categories', 'yoy_pct', True)}
+UNION ALL {_section('Largest Categories (By Volume)', 'last12_total', True)}
+UNION ALL {_section('Categories Losing Momentum', 'yoy_pct', False)}
+UNION ALL {_section('Most Volatile Categories', 'volatility_index', True)}"""
+
 REFERENCE_SQL = {
     "record_keys": RECORD_KEYS_SQL,
     "undated_records": UNDATED_RECORDS_SQL,
@@ -273,7 +333,6 @@ REFERENCE_SQL = {
     "archive_segment_summary": ARCHIVE_SEGMENT_SUMMARY_SQL,
     "refreshed_monthly_counts": REFRESHED_MONTHLY_COUNTS_SQL,
     "refreshed_category_stats": REFRESHED_CATEGORY_STATS_SQL,
-    "streaming_monthly_counts": STREAMING_MONTHLY_COUNTS_SQL,
     "merged_monthly_counts": MERGED_MONTHLY_COUNTS_SQL,
     "merged_category_stats": MERGED_CATEGORY_STATS_SQL,
     "load_monthly_counts": LOAD_MONTHLY_COUNTS_SQL,
@@ -306,4 +365,7 @@ REFERENCE_SQL = {
     "feed_summary_table": FEED_SUMMARY_TABLE_SQL,
     "load_or_recompute": LOAD_OR_RECOMPUTE_SQL,
     "trend_statistics_run": TREND_STATISTICS_RUN_SQL,
+    "highlights": HIGHLIGHTS_SQL,
+    "key_metrics": KEY_METRICS_SQL,
+    "ranked_sections": RANKED_SECTIONS_SQL,
 }
