@@ -146,8 +146,11 @@ def snapshot_merge(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merged_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly counts over the merged snapshot, each paper once."""
-    merged = merge_snapshot(_full_records(spark, tables), _deliveries(spark, tables))
+    """Monthly counts over the merged snapshot, each paper once.
+
+    The merge runs over the key columns only: the counts need nothing else.
+    """
+    merged = merge_snapshot(_records(spark, tables), _deliveries(spark, tables))
     return ingest.monthly_counts(merged)
 
 
