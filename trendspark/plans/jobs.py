@@ -29,7 +29,7 @@ from trendspark.sinks.tables import (
     write_table,
 )
 from trendspark.sources.records import load_monthly_counts, require_rows
-from trendspark.sources.saved import load_or_recompute
+from trendspark.sources.saved import load_or_recompute, summary_schema
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def trend_statistics(
     write_summary_json(summary, out.summary)
     write_pivot_csv(last_months_pivot(dense_counts(cells, keys), keys, pivot_months), out.pivot)
     if write_report:
-        saved = summary.sparkSession.read.json(out.summary)
+        saved = summary.sparkSession.read.schema(summary_schema(keys)).json(out.summary)
         write_report_text(report_lines(saved, keys), out.report, keys)
     return stats
 
