@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
+from contextlib import contextmanager
 
 import pytest
 
 from trendspark.sources.snapshot_files import (
     file_record_counts,
+    read_snapshot_lines,
+    scan_snapshot_files,
     scan_snapshot_lines,
     snapshot_file_counts,
 )
@@ -114,3 +118,60 @@ def test_table_matches_a_plain_parse(spark, sf001):
             except ValueError:
                 expected = ("lines", None, True)
         assert got[name] == expected
+
+
+@contextmanager
+def _small_splits(spark, max_bytes: int):
+    """Cut files into splits of a few hundred bytes, several per task."""
+    keys = {"spark.sql.files.maxPartitionBytes": str(max_bytes), "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def _write_files(rows, folder: str) -> dict:
+    texts = {}
+    for name, _, text in sorted(rows, key=lambda r: (r[0], r[1])):
+        texts.setdefault(name, []).append(text)
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines))
+    return {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
+
+
+def _by_base_name(lines):
+    return {(os.path.basename(r.file_name), r.line_no): r.text for r in lines.collect()}
+
+
+def test_files_on_storage_are_numbered_line_by_line(spark, files, scratch):
+    expected = _write_files([tuple(r) for r in files.collect()], scratch)
+    with _small_splits(spark, 200):
+        lines = read_snapshot_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 1
+        assert _by_base_name(lines) == expected
+
+
+def test_files_on_storage_parse_as_their_lines(spark, files, scratch):
+    _write_files([tuple(r) for r in files.collect()], scratch)
+    from_lines = scan_snapshot_lines(files, lenient=True)
+    with _small_splits(spark, 300):
+        from_files = scan_snapshot_files(spark, scratch, lenient=True)
+        got = {(os.path.basename(r.file_name), r.layout, r.records, r.malformed) for r in from_files.layouts.collect()}
+        records = {
+            (os.path.basename(r.file_name), r.record_no, r.paper_id, r.categories, r.first_created, r.update_date)
+            for r in from_files.records.collect()
+        }
+    assert got == {tuple(r) for r in from_lines.layouts.collect()}
+    assert records == {tuple(r) for r in from_lines.records.collect()}
+
+
+def test_table_files_round_trip_through_storage(spark, sf001, scratch):
+    table = spark.read.parquet(f"{sf001}/snapshot_lines.parquet")
+    expected = _write_files([tuple(r) for r in table.select("file_name", "line_no", "text").collect()], scratch)
+    with _small_splits(spark, 4096):
+        assert _by_base_name(read_snapshot_lines(spark, scratch)) == expected

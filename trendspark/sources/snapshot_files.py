@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -272,6 +272,49 @@ def scan_snapshot_lines(lines: DataFrame, lenient: bool = False) -> SnapshotScan
     return SnapshotScan(records=records, layouts=report, malformed=malformed)
 
 
+def read_snapshot_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines ``(file_name, line_no, text)`` of snapshot files on storage, numbered from 1.
+
+    Files are read as text, so a large file is split over many tasks at line
+    boundaries. Within one split the scan keeps file order, and
+    ``monotonically_increasing_id`` grows by one per row of a task, so a
+    line's number is its offset within the split plus the lines of earlier
+    splits of the same file (one small row per split). The numbered lines are
+    checkpointed to the shared folder, so every later use, and any task run
+    again after a lost executor, sees the same numbering. ``file_name`` is the
+    file's full path. Each line must fit in one row: a file that is one JSON
+    array on a single line of more than a few hundred megabytes is read with
+    ``records.read_array_records`` instead.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("text"),
+    )
+    raw = materialize(raw)
+    splits = raw.groupBy("file_name", "_split").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name",
+        "_split",
+        "_first_row",
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    return raw.join(offsets, on=["file_name", "_split"], how="inner").select(
+        "file_name",
+        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
+        "text",
+    )
+
+
+def scan_snapshot_files(spark: SparkSession, path: str, lenient: bool = False) -> SnapshotScan:
+    """Parse snapshot files on storage of any of the three layouts; see ``scan_snapshot_lines``."""
+    return scan_snapshot_lines(read_snapshot_lines(spark, path), lenient)
+
+
 def snapshot_records(lines: DataFrame, lenient: bool = False) -> DataFrame:
     """Typed records of raw snapshot files; see ``scan_snapshot_lines``."""
     return scan_snapshot_lines(lines, lenient).records
