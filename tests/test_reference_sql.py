@@ -1,4 +1,5 @@
-"""Every query with reference SQL returns what the SQL returns, on the sf0.01 tables."""
+"""Every query with reference SQL returns what the SQL returns, on the sf0.01 tables
+and on the small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -18,6 +19,14 @@ def test_query_matches_reference_sql(spark, sf001, name):
     assert mismatches(actual, expected) == []
 
 
+@pytest.mark.parametrize("name", LIBRARY_QUERIES)
+def test_query_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    odd = f"{data_dir}/odd"
+    expected = duckdb_result(REFERENCE_SQL[name], odd)
+    actual = getattr(queries, name)(spark, odd).toPandas()
+    assert mismatches(actual, expected) == []
+
+
 def test_every_reference_has_a_query():
     missing = [n for n in REFERENCE_SQL if not hasattr(queries, n)]
     assert missing == []

@@ -37,7 +37,8 @@ def _counts(source: str, where: str = "TRUE") -> str:
 
 _MERGED = """(SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY src DESC, arrived_at DESC NULLS LAST,
-      COALESCE(len(versions), 0) DESC, update_date DESC NULLS LAST, title, abstract, authors) AS rn
+      COALESCE(len(versions), 0) DESC, update_date DESC NULLS LAST, categories DESC NULLS LAST,
+      versions DESC NULLS LAST) AS rn
   FROM (SELECT 0 AS src, NULL::TIMESTAMPTZ AS arrived_at, * FROM preprints
         UNION ALL BY NAME
         SELECT 1 AS src, * EXCLUDE (batch_no) FROM preprint_batches))
