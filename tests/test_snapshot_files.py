@@ -10,6 +10,7 @@ import pytest
 
 from trendspark.sources.snapshot_files import (
     file_record_counts,
+    prefix_sum,
     read_snapshot_lines,
     scan_snapshot_files,
     scan_snapshot_lines,
@@ -175,3 +176,19 @@ def test_table_files_round_trip_through_storage(spark, sf001, scratch):
     expected = _write_files([tuple(r) for r in table.select("file_name", "line_no", "text").collect()], scratch)
     with _small_splits(spark, 4096):
         assert _by_base_name(read_snapshot_lines(spark, scratch)) == expected
+
+
+def test_prefix_sum_equals_a_running_sum(spark):
+    import random
+
+    rng = random.Random(7)
+    # One part holds most rows; order values have gaps; values may be negative.
+    rows = [("hot", i * 2 + (i % 3 == 0), rng.randint(-3, 9)) for i in range(700)]
+    rows += [(f"p{k}", i, rng.randint(0, 5)) for k in range(5) for i in range(rng.randint(1, 40))]
+    df = spark.createDataFrame(rows, "part string, pos long, v long")
+    got = {(r.part, r.pos): r.s for r in prefix_sum(df, ["part"], "pos", "v", "s", block=4).collect()}
+    expected, running = {}, {}
+    for part, pos, v in sorted(rows):
+        expected[(part, pos)] = running.get(part, 0)
+        running[part] = running.get(part, 0) + v
+    assert got == expected

@@ -15,9 +15,9 @@ into one row or one task:
   is exact. An element starts on a line at depth 1 and is assembled from its
   own few lines only.
 
-Running sums and record numbers over a file use a two-level prefix sum: per
-block of lines, then over the block totals, so a file of any size is spread
-over many tasks.
+Running sums and record numbers over a file use a nested prefix sum: per
+block of lines, then per block of block totals, then over those, so a file of
+any size is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ from trendspark.functions.dates import month_start, parse_event_date
 from trendspark.sources.records import VERSION
 from trendspark.workspace import materialize
 
-# Lines per block of the two-level prefix sums.
+# Lines per block of the prefix sums, and levels of blocks of blocks.
 BLOCK_LINES = 4096
+PREFIX_LEVELS = 3
 
 # Fields of a snapshot record that the trend jobs read. A field of the wrong
 # type (such as ``versions`` as a plain string) parses as null.
@@ -70,37 +71,49 @@ def _char_count(text: Column, chars: str) -> Column:
 
 
 def prefix_sum(
-    df: DataFrame, part: list[str], order: str, value: str, out: str, block: int = BLOCK_LINES
+    df: DataFrame,
+    part: list[str],
+    order: str,
+    value: str,
+    out: str,
+    block: int = BLOCK_LINES,
+    levels: int = PREFIX_LEVELS,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over earlier rows (by ``order``) of the same part.
 
     Rows are cut into blocks of ``block`` consecutive ``order`` values. One
     shuffle by (part, block) gives each row its running sum within the block
-    and the block's total; the totals (one small row per block) are summed
-    over earlier blocks and joined back. No window spans more than one block
-    of rows, so a part of any size is spread over many tasks. The annotated
-    rows are checkpointed to the shared folder, so chained prefix sums read
+    and the block's total. The block totals (one small row per block) get
+    their own prefix sum the same way, blocks of blocks, for ``levels`` levels;
+    only the last level is one window per part, over at most
+    rows / ``block`` ** (``levels`` − 1) rows, so even a part holding a third
+    of all rows is spread over many tasks. The annotated rows of the first
+    level are checkpointed to the shared folder, so chained prefix sums read
     each pass's result once instead of recomputing it for every use.
     """
-    blk = "_block"
+    tag = f"_l{levels}"
+    blk, within, total, first, offset = (f"{tag}{n}" for n in ("block", "within", "total", "first", "offset"))
     in_block = Window.partitionBy(*part, blk).orderBy(order)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     b = (
         df.withColumn(blk, F.floor(F.col(order) / block))
-        .withColumn("_within", F.coalesce(F.sum(value).over(before), F.lit(0)))
-        .withColumn("_block_total", F.sum(value).over(whole))
-        .withColumn("_first", F.row_number().over(in_block) == 1)
-    )
-    b = materialize(b)
-    earlier = Window.partitionBy(*part).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = b.where("_first").select(
-        *part, blk, F.coalesce(F.sum("_block_total").over(earlier), F.lit(0)).alias("_offset")
+        .withColumn(within, F.coalesce(F.sum(value).over(before), F.lit(0)))
+        .withColumn(total, F.sum(value).over(whole))
+        .withColumn(first, F.row_number().over(in_block) == 1)
     )
+    if levels == PREFIX_LEVELS:
+        b = materialize(b)
+    blocks = b.where(F.col(first)).select(*part, blk, total)
+    if levels > 2:
+        offsets = prefix_sum(blocks, part, blk, total, offset, block, levels - 1).select(*part, blk, offset)
+    else:
+        earlier = Window.partitionBy(*part).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = blocks.select(*part, blk, F.coalesce(F.sum(total).over(earlier), F.lit(0)).alias(offset))
     return (
         b.join(offsets, on=part + [blk], how="inner")
-        .withColumn(out, (F.col("_offset") + F.col("_within")).cast("long"))
-        .drop(blk, "_offset", "_within", "_block_total", "_first")
+        .withColumn(out, (F.col(offset) + F.col(within)).cast("long"))
+        .drop(blk, offset, within, total, first)
     )
 
 
