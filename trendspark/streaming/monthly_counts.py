@@ -7,13 +7,17 @@ for being late. State holds one row per cell, which grows with the calendar
 and the number of categories, not with the number of records.
 
 Progress and state live in the checkpoint folder, so a stopped job resumes
-where it stopped without losing or recounting a row. Every trigger writes the
-complete counts table; a replayed trigger rewrites the same table.
+where it stopped without losing or recounting a row. Every trigger appends
+the cells it changed, with their new totals and the trigger's batch id; the
+current counts are each cell's row of the greatest batch id. Nothing in the
+sink is ever replaced, and a replayed trigger appends the same values again,
+which changes no cell.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendspark.operators.ingest import monthly_counts
@@ -45,7 +49,7 @@ def start_monthly_counts(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; each trigger overwrites ``sink_path`` with the complete counts.
+    """Start the stream; each trigger appends its changed cells to ``sink_path``.
 
     With ``available_now`` the query processes what has arrived and stops,
     which is how a weekly scheduled run uses it.
@@ -53,10 +57,10 @@ def start_monthly_counts(
     counts = streaming_counts(delivery_stream(spark, source_dir, files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink_path)
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
@@ -65,6 +69,14 @@ def start_monthly_counts(
     return writer.start()
 
 
+def current_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The counts table as of the last trigger: each cell's latest total."""
+    changes = spark.read.parquet(sink_path)
+    return changes.groupBy("year_month", "main_cat").agg(
+        F.max_by("count", "batch_id").cast("long").alias("count")
+    )
+
+
 def run_until_caught_up(
     spark: SparkSession,
     source_dir: str,
@@ -77,4 +89,4 @@ def run_until_caught_up(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(sink_path)
+    return current_counts(spark, sink_path)
