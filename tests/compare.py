@@ -43,6 +43,8 @@ def _close(a, b, rel: float) -> bool:
             a, b = float(a), float(b)
         except (TypeError, ValueError):
             return False
+        if rel == 0.0:
+            return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     return a == b
 
@@ -59,7 +61,8 @@ def _key(row: tuple):
 
 
 def mismatches(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> list[str]:
-    """Differences between two results, compared as multisets with float tolerance."""
+    """Differences between two results, compared as multisets with float tolerance
+    (``rel=0.0``: floats must be equal)."""
     cols = list(expected.columns)
     if list(actual.columns) != cols:
         return [f"columns differ: {list(actual.columns)} vs {cols}"]

@@ -6,12 +6,20 @@ as Parquet, and returns a DataFrame. Queries over saved tallies work per feed:
 each feed is its own segment with its own calendar, as a separate run on that
 feed alone would be. Queries that save results write them under the session's
 shared checkpoint folder and return the written table.
+
+Reports give every double, nested ones included, to six decimal places, with negative zero
+written as zero, so a value reads the same however the engine ordered the
+additions behind it; the library's operators and saved tables stay exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendspark.functions.categories import archive_of
 from trendspark.operators import ingest, rankings, report, series, stats, summary
@@ -44,6 +52,54 @@ STATS_OUTPUT = (
 )
 
 
+# Decimal places of the double columns of every report.
+REPORT_DECIMALS = 6
+
+
+def _has_double(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return True
+    if isinstance(dtype, T.StructType):
+        return any(_has_double(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _has_double(dtype.elementType)
+    return False
+
+
+def _rounded(value: Column, dtype: T.DataType, decimals: int) -> Column:
+    """``value`` with every double in it rounded, inside structs and arrays too."""
+    if not _has_double(dtype):
+        return value
+    if isinstance(dtype, T.StructType):
+        fields = [_rounded(value.getField(f.name), f.dataType, decimals).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda x: _rounded(x, dtype.elementType, decimals))
+    return F.round(value, decimals) + F.lit(0.0)
+
+
+def six_places(df: DataFrame, decimals: int = REPORT_DECIMALS) -> DataFrame:
+    """Round every double of the result; adding 0.0 turns -0.0 into 0.0."""
+    if not any(_has_double(f.dataType) for f in df.schema.fields):
+        return df
+    return df.select(
+        *[
+            _rounded(F.col("`" + f.name.replace("`", "``") + "`"), f.dataType, decimals).alias(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def named_report(query: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A named report: the query's result with doubles to six places."""
+
+    @functools.wraps(query)
+    def run(spark: SparkSession, tables: str) -> DataFrame:
+        return six_places(query(spark, tables))
+
+    return run
+
+
 def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_records(spark, f"{tables}/preprints.parquet")
 
@@ -75,52 +131,62 @@ def _ordered_stats(df: DataFrame, keys: list[str]) -> DataFrame:
 # ---- raw records -----------------------------------------------------------
 
 
+@named_report
 def record_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Event date and main category of every snapshot record."""
     return ingest.record_keys(_records(spark, tables))
 
 
+@named_report
 def undated_records(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine table of records without a usable event date."""
     return jobs.quarantine_undated(_records(spark, tables), new_path(spark, "undated_records"))
 
 
+@named_report
 def counts_since(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly counts of records dated from February 2020 on."""
     return ingest.monthly_counts(_records(spark, tables), since=SINCE_MONTH)
 
 
+@named_report
 def counts_prefix(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly counts of main categories in the ``info.`` field."""
     return ingest.monthly_counts(_records(spark, tables), prefix=FIELD_PREFIX)
 
 
+@named_report
 def snapshot_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Aggregation stage over the snapshot: counts written in month and category order."""
     return jobs.count_snapshot(_records(spark, tables), new_path(spark, "monthly_counts"))
 
 
+@named_report
 def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Outcome of every snapshot record for a run with a since month and a prefix."""
     return ingest.ingest_audit(_records(spark, tables), SINCE_MONTH, FIELD_PREFIX)
 
 
+@named_report
 def end_to_end_trends(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot to category statistics in one job, saving counts and statistics."""
     return _ordered_stats(jobs.end_to_end(_records(spark, tables), new_path(spark, "end_to_end")), [])
 
 
+@named_report
 def archive_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot counts with each category's archive as the segment."""
     counts = ingest.monthly_counts(_records(spark, tables))
     return counts.withColumn("archive", archive_of("main_cat"))
 
 
+@named_report
 def archive_segment_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Category statistics of every archive, each archive its own segment."""
     return _ordered_stats(stats.category_stats(archive_cells(spark, tables), ARCHIVE), ARCHIVE)
 
 
+@named_report
 def archive_segment_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Volume, growth, trend and compound growth of every archive."""
     return summary.overall_scalars(archive_cells(spark, tables), ARCHIVE).select(
@@ -138,6 +204,7 @@ def archive_segment_summary(spark: SparkSession, tables: str) -> DataFrame:
 # ---- deliveries --------------------------------------------------------------
 
 
+@named_report
 def snapshot_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merged snapshot with one current record per paper, written as a table."""
     return jobs.merge_job(
@@ -145,6 +212,7 @@ def snapshot_merge(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@named_report
 def merged_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly counts over the merged snapshot, each paper once.
 
@@ -154,11 +222,13 @@ def merged_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.monthly_counts(merged)
 
 
+@named_report
 def merged_category_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Category statistics over the merged snapshot."""
     return _ordered_stats(stats.category_stats(month_cells(merged_monthly_counts(spark, tables))), [])
 
 
+@named_report
 def refreshed_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot counts plus every delivered row, written as the refreshed table."""
     return jobs.refresh_counts(
@@ -166,6 +236,7 @@ def refreshed_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@named_report
 def refreshed_category_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Category statistics after the weekly refresh."""
     both = _records(spark, tables).unionByName(
@@ -177,17 +248,20 @@ def refreshed_category_stats(spark: SparkSession, tables: str) -> DataFrame:
 # ---- raw snapshot files ------------------------------------------------------
 
 
+@named_report
 def snapshot_records(spark: SparkSession, tables: str) -> DataFrame:
     """Typed records of raw snapshot files of any layout; malformed files skipped."""
     return snapshot_files.snapshot_records(_lines(spark, tables), lenient=True)
 
 
+@named_report
 def snapshot_file_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly counts straight from raw snapshot files; malformed files skipped."""
     counts, _ = snapshot_files.snapshot_file_counts(_lines(spark, tables), lenient=True)
     return counts
 
 
+@named_report
 def snapshot_file_layouts(spark: SparkSession, tables: str) -> DataFrame:
     """Layout, record count and malformed flag of every raw snapshot file."""
     return snapshot_files.snapshot_file_layouts(_lines(spark, tables))
@@ -196,38 +270,45 @@ def snapshot_file_layouts(spark: SparkSession, tables: str) -> DataFrame:
 # ---- saved monthly counts, per feed -----------------------------------------
 
 
+@named_report
 def load_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Canonical counts of the saved tallies, written in feed, month, category order."""
     tallies = read_tallies(spark, f"{tables}/month_tallies.parquet")
     return jobs.save_monthly_counts(tallies, new_path(spark, "loaded_counts"))
 
 
+@named_report
 def month_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Text label, number and short name of every month of the tallies."""
     return series.month_labels(read_tallies(spark, f"{tables}/month_tallies.parquet"))
 
 
+@named_report
 def dense_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Zero-filled month by category grid per feed."""
     return series.dense_counts(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def monthly_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Wide month by category matrix per feed."""
     return series.monthly_matrix(series.dense_counts(_feed_cells(spark, tables), FEED), FEED)
 
 
+@named_report
 def monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Gap-free monthly totals per feed."""
     return series.monthly_totals(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def rolling_means(spark: SparkSession, tables: str) -> DataFrame:
     """Six- and twelve-month rolling means of the monthly totals per feed."""
     totals = series.monthly_totals(_feed_cells(spark, tables), FEED)
     return series.rolling_means(totals, FEED).select("feed", "year_month", "total", "rolling6", "rolling12")
 
 
+@named_report
 def heatmap_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Recent-activity heatmap cells of the twenty largest categories per feed."""
     return series.heatmap_cells(_feed_cells(spark, tables), FEED).select(
@@ -235,131 +316,157 @@ def heatmap_cells(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@named_report
 def seasonal_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Mean monthly total per month of the year per feed."""
     return summary.seasonal_profile(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def category_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Year-over-year growth per category and feed."""
     return stats.category_growth(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def category_share(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each category in its feed's recent records."""
     return stats.category_share(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def category_volatility(spark: SparkSession, tables: str) -> DataFrame:
     """Recent mean, spread and volatility index per category and feed."""
     return stats.category_volatility(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def category_momentum(spark: SparkSession, tables: str) -> DataFrame:
     """Slope of each category's last 24 monthly counts per feed."""
     return stats.category_momentum(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def category_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The full category statistics table per feed."""
     return _ordered_stats(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def category_stats_custom_window(spark: SparkSession, tables: str) -> DataFrame:
     """Category statistics per feed with a six-month recent period and a twelve-month slope."""
     return _ordered_stats(_feed_stats(spark, tables, recent_months=6, slope_window=12), FEED)
 
 
+@named_report
 def top_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Five fastest-growing categories per feed."""
     return rankings.top_growth(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def growth_chart(spark: SparkSession, tables: str) -> DataFrame:
     """Fifteen fastest-growing categories per feed."""
     return rankings.growth_chart(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def top_decline(spark: SparkSession, tables: str) -> DataFrame:
     """Five categories with the lowest growth per feed."""
     return rankings.top_decline(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def top_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Five largest categories per feed."""
     return rankings.top_volume(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def top_share(spark: SparkSession, tables: str) -> DataFrame:
     """Ten categories with the largest recent share per feed."""
     return rankings.top_share(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def top_momentum(spark: SparkSession, tables: str) -> DataFrame:
     """Five categories with the steepest upward trend per feed."""
     return rankings.top_momentum(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def most_volatile(spark: SparkSession, tables: str) -> DataFrame:
     """Five most volatile categories per feed."""
     return rankings.most_volatile(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def volatility_chart(spark: SparkSession, tables: str) -> DataFrame:
     """Ten most volatile categories per feed."""
     return rankings.volatility_chart(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def growth_vs_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Active categories per feed with the twelve fastest growers flagged."""
     return rankings.growth_vs_volume(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def overall_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Feed-wide volume and year-over-year change."""
     return summary.overall_growth(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def recent_averages(spark: SparkSession, tables: str) -> DataFrame:
     """Feed-wide mean monthly volume over the last six and twelve months."""
     return summary.recent_averages(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def trend_slope(spark: SparkSession, tables: str) -> DataFrame:
     """Feed-wide trend of the last 36 monthly totals."""
     return summary.trend_slope(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def cagr_5yr(spark: SparkSession, tables: str) -> DataFrame:
     """Five-year compound annual growth per feed."""
     return summary.cagr(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def seasonality(spark: SparkSession, tables: str) -> DataFrame:
     """Seasonal strength and strongest and weakest month per feed."""
     return summary.seasonality(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def feed_summary_table(spark: SparkSession, tables: str) -> DataFrame:
     """Every summary scalar of every feed, one row per feed."""
     return summary.summary_table(_feed_cells(spark, tables), FEED)
 
 
+@named_report
 def highlights(spark: SparkSession, tables: str) -> DataFrame:
     """Highlight lines of the one-page report per feed."""
     return report.highlights(summary.summary_table(_feed_cells(spark, tables), FEED), FEED)
 
 
+@named_report
 def key_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Key-metric panel of the one-page report per feed."""
     return report.key_metrics(summary.summary_table(_feed_cells(spark, tables), FEED), FEED)
 
 
+@named_report
 def ranked_sections(spark: SparkSession, tables: str) -> DataFrame:
     """The four ranked sections of the one-page report per feed."""
     return report.ranked_sections(_feed_stats(spark, tables), FEED)
 
 
+@named_report
 def report_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Plain-text trend report per feed, one row per line."""
     cells = _feed_cells(spark, tables)
@@ -367,6 +474,7 @@ def report_lines(spark: SparkSession, tables: str) -> DataFrame:
     return report.report_lines(summary.overall_summary(cells, st, FEED), FEED)
 
 
+@named_report
 def trend_statistics_run(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics stage over the saved tallies: writes statistics, summary, pivot and report."""
     tallies = read_tallies(spark, f"{tables}/month_tallies.parquet")
@@ -375,6 +483,7 @@ def trend_statistics_run(spark: SparkSession, tables: str) -> DataFrame:
     return _ordered_stats(st, FEED)
 
 
+@named_report
 def load_or_recompute(spark: SparkSession, tables: str) -> DataFrame:
     """The report stage's summary when nothing is saved yet: recomputed per feed."""
     summary_df, _ = reuse_or_recompute(
@@ -389,6 +498,7 @@ def load_or_recompute(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@named_report
 def onepager_run(spark: SparkSession, tables: str) -> DataFrame:
     """Report stage after the statistics stage: one-page content of every feed from saved results."""
     tallies = read_tallies(spark, f"{tables}/month_tallies.parquet")
@@ -399,6 +509,7 @@ def onepager_run(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.onepager_content(spark, counts, out.summary, out.stats, FEED)
 
 
+@named_report
 def last12_pivot(spark: SparkSession, tables: str) -> DataFrame:
     """Category by last-twelve-months pivot per feed, ordered by the anchor month's count.
 
@@ -408,6 +519,7 @@ def last12_pivot(spark: SparkSession, tables: str) -> DataFrame:
     return series.last_months_pivot(series.dense_counts(_feed_cells(spark, tables), FEED), FEED, 12)
 
 
+@named_report
 def overall_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The nested summary per feed: scalars, seasonality and the five top-5 lists."""
     cells = _feed_cells(spark, tables)

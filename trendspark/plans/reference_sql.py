@@ -322,7 +322,7 @@ UNION ALL {_section('Largest Categories (By Volume)', 'last12_total', True)}
 UNION ALL {_section('Categories Losing Momentum', 'yoy_pct', False)}
 UNION ALL {_section('Most Volatile Categories', 'volatility_index', True)}"""
 
-REFERENCE_SQL = {
+_EXACT_SQL = {
     "record_keys": RECORD_KEYS_SQL,
     "undated_records": UNDATED_RECORDS_SQL,
     "counts_since": COUNTS_SINCE_SQL,
@@ -370,3 +370,64 @@ REFERENCE_SQL = {
     "key_metrics": KEY_METRICS_SQL,
     "ranked_sections": RANKED_SECTIONS_SQL,
 }
+
+# Double columns of each result; the reports give them to six decimal places.
+_STATS_DOUBLES = (
+    "yoy_pct",
+    "last12_share_pct",
+    "last12_avg_per_month",
+    "last12_volatility",
+    "momentum_slope",
+    "volatility_index",
+)
+ROUNDED_COLUMNS = {
+    "archive_segment_stats": _STATS_DOUBLES,
+    "archive_segment_summary": ("total_yoy_pct", "trend_slope", "cagr_5yr"),
+    "cagr_5yr": ("cagr_5yr",),
+    "category_growth": ("yoy_pct",),
+    "category_momentum": ("momentum_slope",),
+    "category_share": ("last12_share_pct",),
+    "category_stats": _STATS_DOUBLES,
+    "category_stats_custom_window": _STATS_DOUBLES,
+    "category_volatility": ("last12_avg_per_month", "last12_volatility", "volatility_index"),
+    "end_to_end_trends": _STATS_DOUBLES,
+    "feed_summary_table": (
+        "total_yoy_pct",
+        "rolling6_avg",
+        "rolling12_avg",
+        "trend_slope",
+        "trend_slope_pct",
+        "cagr_5yr",
+        "seasonality_strength",
+    ),
+    "growth_chart": ("yoy_pct",),
+    "growth_vs_volume": ("yoy_pct", "momentum_slope"),
+    "load_or_recompute": ("total_yoy_pct", "cagr_5yr"),
+    "merged_category_stats": _STATS_DOUBLES,
+    "most_volatile": ("volatility_index", "last12_volatility", "last12_avg_per_month"),
+    "overall_growth": ("total_yoy_pct",),
+    "recent_averages": ("rolling6_avg", "rolling12_avg"),
+    "refreshed_category_stats": _STATS_DOUBLES,
+    "rolling_means": ("rolling6", "rolling12"),
+    "seasonal_profile": ("mean_total",),
+    "seasonality": ("seasonality_strength",),
+    "top_decline": ("yoy_pct", "last12_share_pct"),
+    "top_growth": ("yoy_pct", "last12_share_pct"),
+    "top_momentum": ("momentum_slope",),
+    "top_share": ("last12_share_pct",),
+    "top_volume": ("yoy_pct", "last12_share_pct"),
+    "trend_slope": ("trend_slope", "trend_slope_pct"),
+    "trend_statistics_run": _STATS_DOUBLES,
+    "volatility_chart": ("volatility_index",),
+}
+
+
+def six_places_sql(sql: str, columns: tuple[str, ...]) -> str:
+    """The query's result with the named double columns to six decimal places, -0.0 as 0.0."""
+    if not columns:
+        return sql
+    rounded = ", ".join(f"round({c}, 6) + 0.0 AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({rounded}) FROM ({sql})"
+
+
+REFERENCE_SQL = {name: six_places_sql(sql, ROUNDED_COLUMNS.get(name, ())) for name, sql in _EXACT_SQL.items()}
