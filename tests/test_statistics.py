@@ -120,7 +120,7 @@ def test_rolling_means_start_when_the_window_is_full(spark):
     assert got == [None] * 5 + [3.5]
 
 
-def test_published_spot_checks(spark):
+def test_worked_examples(spark):
     months = [(2024, 11), (2024, 12)] + [(2025, m) for m in range(1, 11)]
     cases = {
         "fast": [20, 28, 21, 57, 124, 122, 104, 131, 91, 90, 109, 65],
