@@ -32,18 +32,34 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
         return file.read()
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next one from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class _Pieces(dict):
-    """Ids of pieces, found when first asked for."""
+    """Ids of pieces, found when first asked for. ``lead`` is what stands before each."""
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
-        self.tokenizer, self.lead = tokenizer, lead
+    def __init__(self, tokenizer: Tokenizer, lead: str, lower_case: bool = False):
+        self.tokenizer, self.lead, self.lower_case = tokenizer, lead, lower_case
+        self.marks = {mark: self.ids(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _PIECES_KEPT:
             self.clear()
         # A comma or full stop after letters is a token of its own.
         if piece[-1:] in (".", ",") and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self.ids(piece[-1])
+            ids = self[piece[:-1]] + self.marks[piece[-1]]
+        elif piece.isalpha() and max(piece) < "\u0100":
+            # A Latin word is one unit, so the vocabulary's model can be asked directly.
+            text = self.lead + (piece.lower() if self.lower_case else piece)
+            letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], ID_TYPE).tobytes()
         else:
             ids = self.ids(self.lead + piece)
         self[piece] = ids
@@ -59,9 +75,9 @@ class TextEncoder:
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.first = _Pieces(self.tokenizer, "")
+        self.keeps_blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
+        self.first = _Pieces(self.tokenizer, "", lower_case=not self.keeps_blanks)
         self.line_feed = self.first.ids("\n")
-        self.keeps_blanks = bool(self.line_feed)
         self.later = _Pieces(self.tokenizer, " ") if self.keeps_blanks else self.first
 
     def encode(self, text: str | None) -> bytes:

@@ -25,6 +25,8 @@ _LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?![ \n])[^\n.!?]*)*(?:[.!?]+ ?\n?|\n|$)"
 # Low bits of a line's number hold its count of words.
 _WORD_BITS = 10
 _MOST_WORDS = (1 << _WORD_BITS) - 1
+# More than the lines of any text.
+_PLACES = 10**10
 
 
 def split_lines(text: str) -> list[str]:
@@ -33,12 +35,11 @@ def split_lines(text: str) -> list[str]:
 
 
 def line_numbers(lines: list[str]) -> np.ndarray:
-    """A hash of each line's words with, in the low bits, their count."""
-    out = np.empty(len(lines), np.int64)
-    for i, line in enumerate(lines):
-        words = line.split()
-        out[i] = (xxhash.xxh64_intdigest(" ".join(words)) >> (_WORD_BITS + 1) << _WORD_BITS) | min(len(words), _MOST_WORDS)
-    return out
+    """A hash of each line without outer blanks and, in the low bits, its count of words."""
+    lines = [line.strip() for line in lines]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
+    words = np.fromiter((line.count(" ") + 1 if line else 0 for line in lines), np.int64, len(lines))
+    return (hashes & ~_MOST_WORDS) | np.minimum(words, _MOST_WORDS)
 
 
 def winnow(numbers: np.ndarray, window_words: int, run_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,11 +62,14 @@ def winnow(numbers: np.ndarray, window_words: int, run_words: int) -> tuple[np.n
             hashes[inside] = hashes[inside] * np.int64(6364136223846793005) + mixed[np.flatnonzero(inside) + k]
         hashes ^= hashes >> 31
     stretches = np.searchsorted(total, total[:-1] + run_words)
-    chosen = set()
-    for start, stop in enumerate(stretches[stretches < len(total)]):
-        last = np.searchsorted(ends, stop, side="right")
-        chosen.add(start + int(np.argmin(hashes[start:last])))
-    at = np.array(sorted(chosen), np.int64)
+    stretches = stretches[stretches < len(total)]
+    if not len(stretches):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    order = np.argsort(hashes, kind="stable")
+    ranks = np.empty(len(ends) + 1, np.int64)
+    ranks[order], ranks[-1] = np.arange(len(ends)), len(ends)
+    spans = np.stack([np.arange(len(stretches)), np.searchsorted(ends, stretches, side="right")], axis=1)
+    at = np.unique(order[np.minimum.reduceat(ranks, spans.ravel())[::2]])
     return hashes[at], at
 
 
@@ -84,7 +88,7 @@ def repeated_lines(docs: DataFrame, run_words: int = 30, window_words: int = 15)
 
     Reads ``doc_id`` and ``text``. Returns ``doc_id`` and ``lines`` (ascending places, from 0) for
     documents that repeat a run of ``run_words`` words or more; the run's first occurrence, by doc_id and
-    place, is not listed. White space between words makes no difference.
+    place, is not listed. White space around lines makes no difference.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,22 +98,27 @@ def repeated_lines(docs: DataFrame, run_words: int = 30, window_words: int = 15)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "numbers": numbers, "prints": [p for p, _ in prints], "places": [a for _, a in prints]})
 
     rows = materialize(docs.select("doc_id", "text").mapInPandas(read, "doc_id long, numbers array<long>, prints array<long>, places array<long>"))
-    prints = rows.select("doc_id", F.explode(F.arrays_zip("prints", "places")).alias("p")).select("doc_id", F.col("p.prints").alias("print"), F.col("p.places").cast("int").alias("place"))
-    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1").select("print", "first")
+    places = F.lit(_PLACES).cast("decimal(11,0)")
+    # One number orders places by document first; unlike a struct it can be compared without sorting.
+    place = F.col("doc_id").cast("decimal(20,0)") * places + F.col("p.places")
+    prints = rows.select("doc_id", F.explode(F.arrays_zip("prints", "places")).alias("p")).select("doc_id", F.col("p.prints").alias("print"), F.col("p.places").alias("at"), place.alias("place"))
+    first = prints.groupBy("print").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1").select("print", "first")
+    source = F.floor(F.col("first") / places).cast("long")
     matches = (
         prints.join(first, "print")
-        .filter(F.struct("doc_id", "place") > F.col("first"))
-        .select("doc_id", F.col("first.doc_id").alias("source_id"), (F.col("place") - F.col("first.place")).alias("shift"))
-        .distinct()
+        .filter("place > first")
+        .select("doc_id", source.alias("source_id"), (F.col("at") - (F.col("first") - source.cast("decimal(20,0)") * places)).cast("long").alias("shift"))
+        .groupBy("doc_id", "source_id")
+        .agg(F.collect_set("shift").alias("shifts"))
     )
-    numbers = rows.filter(F.size("prints") > 0).select("doc_id", "numbers").dropDuplicates(["doc_id"])
+    numbers = rows.filter(F.size("prints") > 0).select("doc_id", "numbers")
     sources = numbers.select(F.col("doc_id").alias("source_id"), F.col("numbers").alias("earlier"))
 
     @F.pandas_udf("array<int>")
-    def runs(later: pd.Series, earlier: pd.Series, shift: pd.Series) -> pd.Series:
-        return pd.Series([repeated_runs(a, b, s, run_words) for a, b, s in zip(later, earlier, shift)])
+    def runs(later: pd.Series, earlier: pd.Series, shifts: pd.Series) -> pd.Series:
+        return pd.Series([[i for s in each for i in repeated_runs(a, b, s, run_words)] for a, b, each in zip(later, earlier, shifts)])
 
-    found = matches.join(sources, "source_id").join(numbers, "doc_id").select("doc_id", runs("numbers", "earlier", "shift").alias("lines"))
+    found = matches.join(sources, "source_id").join(numbers, "doc_id").select("doc_id", runs("numbers", "earlier", "shifts").alias("lines")).filter(F.size("lines") > 0)
     return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"))
 
 
@@ -132,8 +141,11 @@ def remove_repeats(docs: DataFrame, run_words: int = 30, window_words: int = 15)
         return pd.Series(kept, dtype=object)
 
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(repeats, F.col("doc.doc_id") == F.col("of"), "left")
-    text = without("doc.text", "lines")
-    cut = joined.filter("lines is not null").select("doc", text.alias("text")).withColumn("doc", F.col("doc").withField("text", F.col("text")))
+    # Texts that stay whole are not sent to Python.
+    cut = F.col("lines").isNotNull()
+    joined = joined.withColumn("text", F.coalesce(without(F.when(cut, F.col("doc.text")), "lines"), F.col("doc.text")))
+    doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("doc", F.col("doc").withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return joined.filter("lines is null").select("doc.*").union(cut.select("doc.*"))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        doc = doc.withField("n_chars", F.when(cut, length).otherwise(F.col("doc.n_chars")))
+    return joined.select(doc.alias("doc")).select("doc.*")
