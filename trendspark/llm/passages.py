@@ -53,14 +53,12 @@ def winnow(numbers: np.ndarray, window_words: int, run_words: int) -> tuple[np.n
     ends = ends[ends < len(total)]
     if not len(ends):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    # A rolling sum of powers hashes every window whatever its length.
+    # Sums of mixed line hashes; matches are compared line by line later, so order need not count here.
     with np.errstate(over="ignore"):
-        mixed = (numbers * np.int64(-7046029254386353131)) ^ (numbers >> 29)
-        hashes = np.zeros(len(ends), np.int64)
-        for k in range(int((ends - np.arange(len(ends))).max())):
-            inside = np.arange(len(ends)) + k < ends
-            hashes[inside] = hashes[inside] * np.int64(6364136223846793005) + mixed[np.flatnonzero(inside) + k]
-        hashes ^= hashes >> 31
+        mixed = (numbers ^ (numbers >> 29)) * np.int64(-7046029254386353131)
+        sums = np.r_[0, np.cumsum(mixed ^ (mixed >> 32))]
+        hashes = (sums[ends] - sums[: len(ends)]) * np.int64(6364136223846793005)
+    hashes ^= hashes >> 31
     stretches = np.searchsorted(total, total[:-1] + run_words)
     stretches = stretches[stretches < len(total)]
     if not len(stretches):

@@ -172,7 +172,8 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(np.r_[self.features(text), 1] @ self.scale, -30, 30))))
 
     @classmethod
-    def fit(cls, texts: list[str], toxic: np.ndarray) -> ToxicityModel:
+    def fit(cls, texts: list[str], toxic: np.ndarray, odds: float | None = None) -> ToxicityModel:
+        """Learn from texts and labels 0 and 1. ``odds`` are those of a toxic document where the texts' own aren't typical."""
         stems = tuple(_choose_stems(texts, toxic))
         model, uses, totals = cls(stems), np.full((2, 2, len(stems)), 0.0), np.ones(2)
         for text, label in zip(texts, toxic):
@@ -186,10 +187,13 @@ class ToxicityModel:
         misspelt = np.log((uses[1, 1] + prior * totals[1] / totals[0]) / totals[1]) - np.log((uses[0, 1] + 1) / totals[0])
         model = cls(stems, np.maximum(0, np.stack([exact, misspelt])))
         rows = np.array([model.features(t) for t in texts]).reshape(-1, 4)
-        return cls(stems, model.weights, fit_logistic(rows, toxic))
+        scale = fit_logistic(rows, toxic)
+        if odds is not None:
+            scale[-1] += np.log(odds) - np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
+        return cls(stems, model.weights, scale)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 900) -> ToxicityModel:
     """Learn from at most ``per_label`` toxic and as many other documents, none of them held out.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``doc_id`` and ``toxic`` of ``labels``. Equal texts count once. Without
@@ -200,7 +204,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> T
     # The sample is bounded, so it may be sent to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).filter("text is not null")
     rows = texts.select("text", "toxic").dropDuplicates(["text"]).toPandas().sort_values("text")
-    return ToxicityModel.fit(rows["text"].tolist(), rows["toxic"].to_numpy().astype(int))
+    toxic, other = known.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    return ToxicityModel.fit(rows["text"].tolist(), rows["toxic"].to_numpy().astype(int), (toxic + 0.5) / (other + 0.5))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
