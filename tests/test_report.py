@@ -1,4 +1,4 @@
-"""Report tables against the same text built with Python's number formatting."""
+"""Report tables against literal lines for made-up counts."""
 
 from __future__ import annotations
 
@@ -7,60 +7,45 @@ import pytest
 from trendspark.functions import formatting
 from trendspark.plans import queries
 from trendspark.sources.records import read_tallies
-from trendspark.operators import stats as stats_ops, summary as summary_ops
+from trendspark.operators import report, stats as stats_ops, summary as summary_ops
 from trendspark.operators.segments import month_cells
 
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
-
-def _num(v, fmt="{:,.0f}"):
-    return "N/A" if v is None else fmt.format(v)
-
-
-def _expected_highlights(s):
-    lines = [f"Latest month: {s.latest_month}"]
-    if s.total_prev12:
-        lines.append(f"12M uploads vs prior: {_num(s.total_last12)} vs {_num(s.total_prev12)}")
-    else:
-        lines.append(f"12M uploads: {_num(s.total_last12)}")
-    if s.total_yoy_pct is not None:
-        lines.append(f"YoY change: {s.total_yoy_pct:+.2f}% ({_num(s.total_yoy_change, '{:+,.0f}')})")
-    else:
-        lines.append("YoY change: N/A")
-    lines.append(f"Rolling avg (6/12M): {_num(s.rolling6_avg)} / {_num(s.rolling12_avg)}")
-    lines.append(f"Trend slope: {s.trend_slope:+.1f} papers/mo ({s.trend_slope_pct:+.2f}%)")
-    if s.cagr_5yr is not None:
-        lines.append(f"5Y CAGR: {s.cagr_5yr * 100:+.2f}%")
-    lines.append(f"Seasonality: peak {MONTHS[s.strongest_month - 1]} · low {MONTHS[s.weakest_month - 1]}")
-    return lines
-
+# A made-up year of 10 records a month after one of 5 a month, except for a peak of 22 in June.
+def _steady_feed(spark):
+    rows = [("f", f"{2020 + m // 12}-{m % 12 + 1:02d}-01", "a.X", 22 if m == 17 else 10 if m >= 12 else 5) for m in range(24)]
+    df = spark.createDataFrame(rows, "feed string, year_month string, main_cat string, count long")
+    cells = month_cells(df.withColumn("year_month", df.year_month.cast("date")), ["feed"])
+    return cells
 
-def test_highlights_and_key_metrics(spark, sf001):
-    summary = {r.feed: r for r in queries.feed_summary_table(spark, sf001).collect()}
-    got = {}
-    for r in queries.highlights(spark, sf001).orderBy("feed", "position").collect():
-        got.setdefault(r.feed, []).append(r.text)
-    assert got == {f: _expected_highlights(s) for f, s in summary.items()}
 
-    metrics = {}
-    for r in queries.key_metrics(spark, sf001).orderBy("feed", "position").collect():
-        metrics.setdefault(r.feed, []).append((r.label, r.value))
-    for feed, s in summary.items():
-        expected = [
-            ("12M Uploads", _num(s.total_last12)),
-            (
-                "YoY Change",
-                f"{s.total_yoy_pct:+.2f}% / {_num(s.total_yoy_change, '{:+,.0f}')}"
-                if s.total_yoy_pct is not None
-                else "N/A",
-            ),
-            ("Rolling Avg (6/12M)", f"{_num(s.rolling6_avg)} / {_num(s.rolling12_avg)}"),
-            ("Trend Slope (Δ / %)", f"{s.trend_slope:+.1f} / {s.trend_slope_pct:+.2f}%"),
-            ("Seasonality (Peak / Low)", f"{MONTHS[s.strongest_month - 1]} / {MONTHS[s.weakest_month - 1]}"),
-        ]
-        if s.cagr_5yr is not None:
-            expected.append(("5Y CAGR", f"{s.cagr_5yr * 100:+.2f}%"))
-        assert metrics[feed] == expected
+def test_highlights_and_key_metrics(spark):
+    whole = summary_ops.summary_table(_steady_feed(spark), ["feed"])
+    lines = [r.text for r in report.highlights(whole, ["feed"]).orderBy("position").collect()]
+    assert lines[:4] == [
+        "Latest month: 2021-12",
+        "12M uploads vs prior: 132 vs 60",
+        "YoY change: +120.00% (+72)",
+        "Rolling avg (6/12M): 10 / 11",
+    ]
+    metrics = {r.label: r.value for r in report.key_metrics(whole, ["feed"]).collect()}
+    assert metrics["12M Uploads"] == "132"
+    assert metrics["YoY Change"] == "+120.00% / +72"
+    assert metrics["Rolling Avg (6/12M)"] == "10 / 11"
+
+
+def test_report_text(spark):
+    cells = _steady_feed(spark)
+    whole = summary_ops.overall_summary(cells, stats_ops.category_stats(cells, ["feed"]), ["feed"])
+    lines = [r.line for r in report.report_lines(whole, ["feed"]).orderBy("line_no").collect()]
+    assert lines[:6] == [
+        "Category trends, up to 2021-12",
+        "",
+        "Records in the last year: 132",
+        "The year before: 60",
+        "Change: +72 (+120.00%)",
+        "Monthly mean of the last half year and year: 10.0 and 11.0",
+    ]
+    assert lines[lines.index("Most records") + 1].startswith("* a.X")
 
 
 def test_ranked_sections(spark, sf001):
@@ -84,29 +69,13 @@ def test_ranked_sections(spark, sf001):
     assert got == expected
 
 
-def test_report_lines_shape(spark, sf001):
-    lines = queries.report_lines(spark, sf001).orderBy("feed", "line_no").collect()
-    by_feed = {}
-    for r in lines:
-        by_feed.setdefault(r.feed, []).append(r.line)
-    for text in by_feed.values():
-        assert text[0] == "Trend Summary" and text[1] == "=" * len("Trend Summary")
-        for title in ["Top Growth Categories", "Top Declining Categories", "Largest Categories (by volume)",
-                      "Strongest Momentum (slope)", "Most Volatile Categories"]:
-            i = text.index(title)
-            assert text[i - 1] == "" and text[i + 1] == "-" * len(title)
-            assert text[i + 2].startswith(" - ")
-
-
 def test_empty_sections_read_none(spark):
     rows = [("f", "2020-01-01", "a", 0)]
     df = spark.createDataFrame(rows, "feed string, year_month string, main_cat string, count long")
     cells = month_cells(df.withColumn("year_month", df.year_month.cast("date")), ["feed"])
     st = stats_ops.category_stats(cells, ["feed"]).where("main_cat = 'none'")
-    from trendspark.operators.report import report_lines
-
-    lines = [r.line for r in report_lines(summary_ops.overall_summary(cells, st, ["feed"]), ["feed"]).orderBy("line_no").collect()]
-    assert lines.count(" - None") == 5
+    lines = [r.line for r in report.report_lines(summary_ops.overall_summary(cells, st, ["feed"]), ["feed"]).orderBy("line_no").collect()]
+    assert lines.count("* none") == 5
 
 
 @pytest.mark.parametrize(

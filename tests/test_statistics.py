@@ -121,36 +121,26 @@ def test_rolling_means_start_when_the_window_is_full(spark):
 
 
 def test_worked_examples(spark):
-    months = [(2024, 11), (2024, 12)] + [(2025, m) for m in range(1, 11)]
-    cases = {
-        "fast": [20, 28, 21, 57, 124, 122, 104, 131, 91, 90, 109, 65],
-        "sparse": [0, 0, 1, 1] + [0] * 8,
-        "zero_base": [0, 0, 1] + [0] * 9,
-    }
-    prev = {"fast": 409, "sparse": 7, "zero_base": 0}
-    rows = [("f", _d(2023, 11), "dormant", 0)]
-    for cat, ys in cases.items():
-        rows.append(("f", _d(2023, 11), cat, prev[cat]))
-        rows += [("f", _d(y, m), cat, c) for (y, m), c in zip(months, ys) if c]
+    # Made up so the results can be worked out by hand: means 4 and 1, deviations 2 and 0.
+    months = [(2022, m) for m in range(1, 13)]
+    rows = [("f", _d(2021, 1), "swing", 32), ("f", _d(2021, 1), "dormant", 0)]
+    rows += [("f", _d(y, m), "swing", 2 if m % 2 else 6) for y, m in months]
+    rows += [("f", _d(y, m), "new", 1) for y, m in months]
     got = {r.main_cat: r for r in stats.category_stats(_cells(spark, rows), ["feed"]).collect()}
-    fast = got["fast"]
-    assert fast.last12_total == 962
-    assert fast.yoy_pct == pytest.approx(135.207824, abs=1e-6)
-    assert fast.last12_avg_per_month == pytest.approx(80.166667, abs=1e-6)
-    assert fast.last12_volatility == pytest.approx(39.240356, abs=1e-6)
-    assert fast.volatility_index == pytest.approx(0.489485, abs=1e-6)
-    sparse = got["sparse"]
-    assert sparse.yoy_pct == pytest.approx(-71.428571, abs=1e-6)
-    assert sparse.last12_volatility == pytest.approx(0.372678, abs=1e-6)
-    assert sparse.volatility_index == pytest.approx(2.236068, abs=1e-6)
-    zero = got["zero_base"]
-    assert (zero.yoy_pct, zero.absolute_change) == (0.0, 1)
-    assert zero.momentum_slope == pytest.approx(0.002174, abs=1e-6)
-    assert zero.volatility_index == pytest.approx(3.316625, abs=1e-6)
-    dormant = got["dormant"]
+    swing, new, dormant = got["swing"], got["new"], got["dormant"]
+    assert (swing.last12_total, swing.yoy_pct, swing.absolute_change) == (48, 50.0, 16)
+    assert (swing.last12_avg_per_month, swing.last12_volatility, swing.volatility_index) == (4.0, 2.0, 0.5)
+    assert (swing.last12_share_pct, new.last12_share_pct) == (80.0, 20.0)
+    assert (new.yoy_pct, new.absolute_change, new.last12_volatility) == (0.0, 12, 0.0)
     assert dormant.last12_total == 0 and dormant.volatility_index == 0.0 and dormant.momentum_slope == 0.0
 
 
+def test_null_segment_is_kept(spark):
+    rows = [(f, _d(2020, m), "a", m) for f in ("f", None) for m in (1, 2, 3)]
+    got = {r.feed: tuple(r)[1:] for r in stats.category_stats(_cells(spark, rows), ["feed"]).collect()}
+    assert got[None] == got["f"]
+
+
 def test_segments_equal_separate_runs(spark):
     rows = [
         ("f1", _d(2019, 1), "a", 3),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # 'Www, d Mon yyyy hh:mm:ss ZONE'; the second any text that starts with an
 # ISO date, such as 'yyyy-MM-dd' or 'yyyy-MM-ddTHH:mm:ssZ'.
 DATE_LAYOUTS: tuple[tuple[str, str], ...] = (
-    (r"^[A-Za-z]{3}, +(\d{1,2} [A-Za-z]{3} \d{4})\b", "d MMM yyyy"),
+    (r"^[A-Za-z]{3}, +(\d{1,2} [A-Za-z]{3} \d{4}) +\d{1,2}:\d{2}:\d{2} +[A-Za-z0-9+-]+\s*$", "d MMM yyyy"),
     (r"^(\d{4}-\d{2}-\d{2})", "yyyy-MM-dd"),
 )
 

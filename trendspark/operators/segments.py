@@ -15,6 +15,9 @@ values are attached to row-level tables in one of two ways:
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +48,10 @@ def attach(df: DataFrame, values: DataFrame, by: Segments | None) -> DataFrame:
     """Add the columns of a one-row-per-segment table to every row of ``df``."""
     keys = seg(by)
     if keys:
-        return df.join(values, on=keys, how="inner")
+        # Null segments are segments too.
+        named = values.withColumnsRenamed({k: f"_same_{k}" for k in keys})
+        same = functools.reduce(operator.and_, [df[k].eqNullSafe(named[f"_same_{k}"]) for k in keys])
+        return df.join(named, same).drop(*[f"_same_{k}" for k in keys])
     extra = [c for c in values.columns if c not in df.columns]
     if not extra:
         return df

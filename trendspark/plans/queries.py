@@ -29,7 +29,7 @@ from trendspark.plans import jobs
 from trendspark.sources import snapshot_files
 from trendspark.sources.records import read_deliveries, read_records, read_tallies
 from trendspark.sources.saved import load_or_recompute as reuse_or_recompute
-from trendspark.workspace import new_path
+from trendspark.workspace import materialize, new_path
 
 FEED = ["feed"]
 ARCHIVE = ["archive"]
@@ -183,13 +183,13 @@ def archive_cells(spark: SparkSession, tables: str) -> DataFrame:
 @named_report
 def archive_segment_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Category statistics of every archive, each archive its own segment."""
-    return _ordered_stats(stats.category_stats(archive_cells(spark, tables), ARCHIVE), ARCHIVE)
+    return _ordered_stats(stats.category_stats(materialize(archive_cells(spark, tables)), ARCHIVE), ARCHIVE)
 
 
 @named_report
 def archive_segment_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Volume, growth, trend and compound growth of every archive."""
-    return summary.overall_scalars(archive_cells(spark, tables), ARCHIVE).select(
+    return summary.overall_scalars(materialize(archive_cells(spark, tables)), ARCHIVE).select(
         "archive",
         "latest_month",
         "total_last12",
@@ -242,7 +242,7 @@ def refreshed_category_stats(spark: SparkSession, tables: str) -> DataFrame:
     both = _records(spark, tables).unionByName(
         _deliveries(spark, tables).select(*_records(spark, tables).columns)
     )
-    return _ordered_stats(stats.category_stats(month_cells(ingest.monthly_counts(both))), [])
+    return _ordered_stats(stats.category_stats(materialize(month_cells(ingest.monthly_counts(both)))), [])
 
 
 # ---- raw snapshot files ------------------------------------------------------
@@ -292,7 +292,8 @@ def dense_counts(spark: SparkSession, tables: str) -> DataFrame:
 @named_report
 def monthly_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Wide month by category matrix per feed."""
-    return series.monthly_matrix(series.dense_counts(_feed_cells(spark, tables), FEED), FEED)
+    cells = _feed_cells(spark, tables)
+    return series.monthly_matrix(series.dense_counts(cells, FEED), FEED, cells)
 
 
 @named_report

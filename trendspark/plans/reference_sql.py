@@ -19,7 +19,7 @@ _DATE_TEXT = """CASE
 
 # Accepted layouts: 'Www, d Mon yyyy ...' and text starting with yyyy-MM-dd.
 _EVENT_DATE = """COALESCE(
-    try_strptime(NULLIF(regexp_extract(date_text, '^[A-Za-z]{3}, +([0-9]{1,2} [A-Za-z]{3} [0-9]{4})\\b', 1), ''), '%d %b %Y')::DATE,
+    try_strptime(NULLIF(regexp_extract(date_text, '^[A-Za-z]{3}, +([0-9]{1,2} [A-Za-z]{3} [0-9]{4}) +[0-9]{1,2}:[0-9]{2}:[0-9]{2} +[A-Za-z0-9+-]+\\s*$', 1), ''), '%d %b %Y')::DATE,
     try_strptime(NULLIF(regexp_extract(date_text, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')::DATE)"""
 
 _MAIN_CAT = "COALESCE(NULLIF(regexp_extract(categories, '([^\\s]+)', 1), ''), 'unknown')"

@@ -78,7 +78,7 @@ def read_records(spark: SparkSession, path: str, fmt: str = "parquet", full: boo
     """
     schema = RECORD_SCHEMA if full else RECORD_KEYS_SCHEMA
     if fmt == "parquet":
-        return spark.read.parquet(path).select(*schema.fieldNames())
+        return spark.read.schema(schema).parquet(path)
     if fmt == "json":
         return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
     raise ValueError(f"unknown record format {fmt!r}")
@@ -96,15 +96,20 @@ def read_array_records(spark: SparkSession, path: str, full: bool = False) -> Da
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Delivered records with their delivery week and arrival time."""
-    return spark.read.parquet(path).select(*DELIVERY_SCHEMA.fieldNames())
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
 
 
-def read_tallies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Saved monthly counts with the declared schema; CSV needs a header row."""
+def read_tallies(spark: SparkSession, path: str, fmt: str = "parquet", feeds: bool = True) -> DataFrame:
+    """Saved monthly counts with the declared schema; CSV needs a header row.
+
+    Counts of a single run, as ``write_counts`` saves them, have no ``feed``
+    column; read them with ``feeds=False``. A CSV header that differs fails.
+    """
+    schema = TALLY_SCHEMA if feeds else COUNTS_SCHEMA
     if fmt == "parquet":
-        return spark.read.parquet(path).select(*TALLY_SCHEMA.fieldNames())
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(TALLY_SCHEMA).option("header", True).csv(path)
+        return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
     raise ValueError(f"unknown counts format {fmt!r}")
 
 

@@ -49,7 +49,7 @@ def start_monthly_counts(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; each trigger appends its changed cells to ``sink_path``.
+    """Start the stream; each trigger appends the whole counts table to ``sink_path``.
 
     With ``available_now`` the query processes what has arrived and stops,
     which is how a weekly scheduled run uses it.
@@ -60,7 +60,7 @@ def start_monthly_counts(
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink_path)
 
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
@@ -70,11 +70,13 @@ def start_monthly_counts(
 
 
 def current_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The counts table as of the last trigger: each cell's latest total."""
-    changes = spark.read.parquet(sink_path)
-    return changes.groupBy("year_month", "main_cat").agg(
-        F.max_by("count", "batch_id").cast("long").alias("count")
-    )
+    """The counts table of the last trigger.
+
+    A trigger that runs again after a failure writes the same rows once more, so equal rows count once.
+    """
+    tables = spark.read.parquet(sink_path)
+    last = tables.agg(F.max("batch_id")).scalar()
+    return tables.where(F.col("batch_id") == last).select("year_month", "main_cat", "count").distinct()
 
 
 def run_until_caught_up(
