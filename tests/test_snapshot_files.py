@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from trendspark.sources import snapshot_files
 from trendspark.sources.snapshot_files import (
     file_record_counts,
     prefix_sum,
@@ -192,3 +193,38 @@ def test_prefix_sum_equals_a_running_sum(spark):
         expected[(part, pos)] = running.get(part, 0)
         running[part] = running.get(part, 0) + v
     assert got == expected
+
+
+# Made-up file contents, well formed and not.
+ODD_FILES = [
+    '[{"a":1}\n{"a":2}]', '[\n{"a":1},\n{"a":2},\n]', '[\n{"a":1},,\n{"a":2}\n]', "[{'a':1}]", '\t[\n{"a":1},\n{"a":2}]', '{"a":1}\r\n{"a":2}\r',
+    '[\n{"a":1},\nnull\n]', '[\n{"a":1},\n[1]\n]', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1,"a":2}', '{"a":1}] junk', "[]", "[\n]", '[\n{"a":1}\n,{"a":2}\n]', '[\n,{"a":1}]', '[{"a":[1,2]}, 3]\n\n', '{"a":"]"}',
+]
+
+
+def _plain_layout(content):
+    text = content.strip()
+    try:
+        if text.startswith("["):
+            return "array", len(json.loads(text)), False
+        return "lines", len([json.loads(line) for line in content.split("\n") if line.strip()]), False
+    except ValueError:
+        return "array" if text.startswith("[") else "lines", None, True
+
+
+def test_odd_files_equal_a_plain_parse(spark):
+    rows = [(f"{i:02d}", n, line) for i, c in enumerate(ODD_FILES) for n, line in enumerate(c.split("\n"), 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, text string")
+    got = {r.file_name: (r.layout, r.records, r.malformed) for r in snapshot_files.scan_snapshot_lines(lines, lenient=True).layouts.collect()}
+    assert {ODD_FILES[int(k)]: v for k, v in got.items()} == {c: _plain_layout(c) for c in ODD_FILES}
+
+
+def test_fields_of_the_wrong_type_are_null(spark):
+    records = [
+        '{"paper_id": 7, "id": "x", "categories": ["a.X"], "update_date": 20200101, "versions": [{"created": "2020-01-01"}, 5]}',
+        '{"paper_id": "p", "categories": "a.X b.Y", "versions": "v1", "update_date": "2020-02-02"}',
+        '{"paper_id": "q", "paper_id": "q", "categories": "a.X"}',
+    ]
+    lines = spark.createDataFrame([("f", i, r) for i, r in enumerate(records, 1)], "file_name string, line_no int, text string")
+    rows = snapshot_files.scan_snapshot_lines(lines).records.orderBy("record_no").collect()
+    assert [tuple(r)[2:] for r in rows] == [("x", None, "2020-01-01", None), ("p", "a.X b.Y", None, "2020-02-02"), ("q", "a.X", None, None)]

@@ -26,28 +26,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trendspark.functions.categories import main_category
 from trendspark.functions.dates import month_start, parse_event_date
-from trendspark.sources.records import VERSION
 from trendspark.workspace import materialize
 
 # Lines per block of the prefix sums, and levels of blocks of blocks.
 BLOCK_LINES = 4096
 PREFIX_LEVELS = 3
 
-# Fields of a snapshot record that the trend jobs read. A field of the wrong
-# type (such as ``versions`` as a plain string) parses as null.
-FILE_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("paper_id", T.StringType()),
-        T.StructField("categories", T.StringType()),
-        T.StructField("versions", T.ArrayType(VERSION)),
-        T.StructField("update_date", T.StringType()),
-    ]
-)
+_BLANKS = " \t\r\n"
 
 # A JSON string literal, written so the regex engine never recurses per character.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -122,8 +110,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     t = F.col("text")
     nonblank = lines.where(~_is_blank(t))
     firsts = nonblank.groupBy("file_name").agg(
-        F.min_by(F.substring(F.ltrim(t), 1, 1), F.col("line_no")).alias("_first"),
-        F.max_by(F.substring(F.rtrim(t), -1, 1), F.col("line_no")).alias("_last"),
+        F.min_by(F.substring(F.ltrim(t, F.lit(_BLANKS)), 1, 1), F.col("line_no")).alias("_first"),
+        F.max_by(F.substring(F.rtrim(t, F.lit(_BLANKS)), -1, 1), F.col("line_no")).alias("_last"),
     )
     files = lines.select("file_name").distinct()
     return files.join(firsts, on="file_name", how="left").select(
@@ -139,8 +127,18 @@ def _depth_change(text: Column) -> Column:
     return (_char_count(bare, r"[\[{]") - _char_count(bare, r"[\]}]")).cast("long")
 
 
-def _record_fields(text: Column) -> Column:
-    return F.from_json(text, FILE_RECORD_SCHEMA)
+def _values(text: Column) -> Column:
+    """The JSON values in a comma-separated text; null unless all are well formed."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+
+
+def _string_field(text: Column, path: str) -> Column:
+    """The string at a JSON path; null if there is none or the value is of another type."""
+    value = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    string = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    # Records that repeat a key are no variants.
+    return F.when(F.try_parse_json(text).isNull(), F.get_json_object(text, path)).otherwise(string)
 
 
 def _json_lines_records(lines: DataFrame) -> DataFrame:
@@ -152,7 +150,8 @@ def _json_lines_records(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.col("_before") + 1).alias("record_no"),
         t.alias("record"),
-        F.try_parse_json(t).isNull().alias("bad"),
+        # A closing bracket too many would end the list early and hide what follows it.
+        ((F.coalesce(F.size(_values(t)), F.lit(0)) != 1) | (_depth_change(t) != 0)).alias("bad"),
     )
 
 
@@ -179,36 +178,41 @@ def _array_elements(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"),
         F.min("_depth").alias("_min_depth"),
         F.min("line_no").alias("_first_line"),
+        F.min(F.when(~_is_blank(t), F.col("_depth") + F.col("_delta"))).alias("_end_depth"),
     )
     joined = F.array_join(F.transform("_lines", lambda x: x.getField("text")), "\n")
     body = F.when(F.col("_chunk") == 0, F.regexp_replace(joined, r"^\s*\[", "")).otherwise(joined)
-    body = F.regexp_replace(F.regexp_replace(body, r"\]\s*$", ""), r",\s*$", "")
-    body = F.regexp_replace(body, r"^\s*,", "")
+    body = F.when(F.col("_end_depth") <= 0, F.regexp_replace(body, r"\]\s*$", "")).otherwise(body)
     chunks = pieces.select(
         "file_name",
         "_chunk",
         "_first_line",
         "_min_depth",
-        body.alias("_body"),
-    ).withColumn(
-        "_elements",
-        F.when(
-            _is_blank(F.col("_body")), F.array().cast("array<string>")
-        ).otherwise(F.from_json(F.concat(F.lit("["), F.col("_body"), F.lit("]")), "array<string>")),
+        body.alias("_whole"),
     )
+    # One comma may stand before and one after a chunk's elements.
+    inner = F.regexp_replace(F.regexp_replace("_whole", r",\s*$", ""), r"^\s*,", "")
+    commas = F.length(F.regexp_replace("_whole", r"\s", "")) - F.length(F.regexp_replace(inner, r"\s", ""))
+    chunks = chunks.withColumn("_body", inner).withColumn("_commas", commas.cast("long")).drop("_whole")
+    elements = F.when(_is_blank(F.col("_body")), F.array().cast("array<string>")).otherwise(_values(F.col("_body")))
+    chunks = chunks.withColumn("_elements", elements)
     chunks = chunks.withColumn("_n", F.coalesce(F.size("_elements"), F.lit(0)).cast("long"))
     numbered = prefix_sum(chunks, ["file_name"], "_first_line", "_n", "_before")
     exploded = numbered.select(
         "file_name",
         "_before",
         (F.col("_elements").isNull() | (F.col("_min_depth") < 0)).alias("bad_chunk"),
+        "_commas",
         F.posexplode_outer("_elements").alias("_pos", "record"),
     )
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
     return exploded.select(
         "file_name",
         (F.col("_before") + F.col("_pos") + 1).alias("record_no"),
         "record",
         "bad_chunk",
+        F.when(first, F.col("_commas")).otherwise(0).alias("commas"),
+        (F.col("_pos") == 0).alias("opens"),
     )
 
 
@@ -231,8 +235,9 @@ def scan_snapshot_lines(lines: DataFrame, lenient: bool = False) -> SnapshotScan
         F.bool_or("bad").alias("bad"), F.count(F.lit(1)).alias("records")
     )
     arr_status = arr.groupBy("file_name").agg(
-        F.bool_or("bad_chunk").alias("bad_chunk"),
-        F.count("record").alias("records"),
+        # Chunks with elements need one comma between every two of them.
+        (F.bool_or("bad_chunk") | (F.sum("commas") != F.greatest(F.count_if("opens") - 1, F.lit(0)))).alias("bad_chunk"),
+        F.count("record_no").alias("records"),
     )
     status = (
         layouts.join(jl_status, on="file_name", how="left")
@@ -260,7 +265,7 @@ def scan_snapshot_lines(lines: DataFrame, lenient: bool = False) -> SnapshotScan
         "malformed",
     )
     raw = jl.select("file_name", "record_no", "record").unionByName(
-        arr.where(F.col("record").isNotNull()).select("file_name", "record_no", "record")
+        arr.where(F.col("record_no").isNotNull()).select("file_name", "record_no", "record")
     )
     checked = raw.join(status.select("file_name", "malformed"), on="file_name", how="inner")
     if lenient:
@@ -272,14 +277,14 @@ def scan_snapshot_lines(lines: DataFrame, lenient: bool = False) -> SnapshotScan
                 F.raise_error(F.concat(F.lit("malformed snapshot file: "), F.col("file_name"))),
             ).otherwise(F.lit(True))
         )
-    fields = _record_fields(F.col("record"))
+    field = lambda path: _string_field(F.col("record"), path)
     records = checked.select(
         "file_name",
         F.col("record_no").cast("long").alias("record_no"),
-        F.coalesce(fields.getField("paper_id"), fields.getField("id")).alias("paper_id"),
-        fields.getField("categories").alias("categories"),
-        F.get(fields.getField("versions"), 0).getField("created").alias("first_created"),
-        fields.getField("update_date").alias("update_date"),
+        F.coalesce(field("$.paper_id"), field("$.id")).alias("paper_id"),
+        field("$.categories").alias("categories"),
+        field("$.versions[0].created").alias("first_created"),
+        field("$.update_date").alias("update_date"),
     )
     malformed = report.where(F.col("malformed")).select("file_name", "layout")
     return SnapshotScan(records=records, layouts=report, malformed=malformed)
