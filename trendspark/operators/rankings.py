@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.operators.segments import Segments, positive, seg
+from trendspark.operators.segments import Segments, attach, positive, seg
 
 # Every ranked list of the summary: (name, metric, descending?).
 RANKINGS: dict[str, tuple[str, bool]] = {
@@ -124,7 +124,7 @@ def growth_vs_volume(stats: DataFrame, by: Segments | None = None, label_top: in
     flagged = top_k(active, keys, ranking_order("yoy_pct"), label_top).select(
         *keys, "main_cat", F.lit(True).alias("labelled")
     )
-    return active.join(flagged, on=keys + ["main_cat"], how="left").select(
+    return attach(active, flagged, [*keys, "main_cat"], how="left").select(
         *keys,
         "main_cat",
         "last12_total",

@@ -44,14 +44,17 @@ def positive(name: str, value: int) -> int:
     return value
 
 
-def attach(df: DataFrame, values: DataFrame, by: Segments | None) -> DataFrame:
-    """Add the columns of a one-row-per-segment table to every row of ``df``."""
+def attach(df: DataFrame, values: DataFrame, by: Segments | None, how: str = "inner") -> DataFrame:
+    """Add the columns of a one-row-per-segment table to every row of ``df``.
+
+    With ``how="left"`` rows of a segment without values stay, with nulls.
+    """
     keys = seg(by)
     if keys:
         # Null segments are segments too.
         named = values.withColumnsRenamed({k: f"_same_{k}" for k in keys})
         same = functools.reduce(operator.and_, [df[k].eqNullSafe(named[f"_same_{k}"]) for k in keys])
-        return df.join(named, same).drop(*[f"_same_{k}" for k in keys])
+        return df.join(named, same, how).drop(*[f"_same_{k}" for k in keys])
     extra = [c for c in values.columns if c not in df.columns]
     if not extra:
         return df

@@ -152,7 +152,7 @@ def seasonal_profile(cells: DataFrame, by: Segments | None = None) -> DataFrame:
     sums = cells.groupBy(*keys, F.month("year_month").alias("month_no")).agg(
         F.sum("count").alias("volume")
     )
-    joined = months.join(sums, on=keys + ["month_no"], how="left")
+    joined = attach(months, sums, [*keys, "month_no"], how="left")
     return joined.select(
         *keys,
         F.col("month_no").cast("int").alias("month_no"),
@@ -245,10 +245,7 @@ def overall_summary(
     names = [n for n in RANKINGS if n != "top_share"]
     base = attach(scalars, seas, keys)
     lists = ranked_lists(stats, keys)
-    if keys:
-        out = base.join(lists, on=keys, how="left")
-    else:
-        out = attach(base, lists, keys)
+    out = attach(base, lists, keys, how="left")
     empty = F.array().cast(lists.schema[names[0]].dataType)
     return out.select(
         *keys, *SUMMARY_SCALARS, "seasonality", *[F.coalesce(F.col(n), empty).alias(n) for n in names]

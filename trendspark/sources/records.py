@@ -7,9 +7,11 @@ unused payload (titles, authors, abstracts) out of the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark.operators.segments import Segments, month_cells, seg
+from trendspark.sources.snapshot_files import is_one_value
 
 VERSION = T.StructType(
     [T.StructField("version", T.StringType()), T.StructField("created", T.StringType())]
@@ -73,14 +75,19 @@ COUNTS_SCHEMA = T.StructType(
 def read_records(spark: SparkSession, path: str, fmt: str = "parquet", full: bool = False) -> DataFrame:
     """Paper records from a table (``parquet``) or JSON Lines files (``json``).
 
-    JSON is read permissively: a field of the wrong type (such as ``versions``
-    as a plain string) is null, and the rest of the record is kept.
+    In JSON, a field of the wrong type (such as ``versions`` as a plain string) is
+    null and the rest of the record is kept. Blank lines are skipped; a line that is not
+    one complete JSON value fails the job.
     """
     schema = RECORD_SCHEMA if full else RECORD_KEYS_SCHEMA
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "json":
-        return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+        line = F.col("value")
+        broken = F.raise_error(F.concat(F.lit("not one JSON value: "), F.substring(line, 1, 200)))
+        lines = spark.read.text(path).where(line.rlike(r"\S"))
+        whole = lines.where(F.when(is_one_value(line), F.lit(True)).otherwise(broken))
+        return whole.select(F.from_json(line, schema).alias("record")).select("record.*")
     raise ValueError(f"unknown record format {fmt!r}")
 
 
@@ -109,7 +116,7 @@ def read_tallies(spark: SparkSession, path: str, fmt: str = "parquet", feeds: bo
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+        return spark.read.schema(schema).options(header=True, escape='"', enforceSchema=False).csv(path)
     raise ValueError(f"unknown counts format {fmt!r}")
 
 

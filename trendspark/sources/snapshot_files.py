@@ -133,6 +133,12 @@ def _values(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one complete JSON value."""
+    # A closing bracket too many would end the list early and hide what follows it.
+    return (F.coalesce(F.size(_values(text)), F.lit(0)) == 1) & (_depth_change(text) == 0)
+
+
 def _string_field(text: Column, path: str) -> Column:
     """The string at a JSON path; null if there is none or the value is of another type."""
     value = F.try_variant_get(F.try_parse_json(text), path, "variant")
@@ -150,8 +156,7 @@ def _json_lines_records(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.col("_before") + 1).alias("record_no"),
         t.alias("record"),
-        # A closing bracket too many would end the list early and hide what follows it.
-        ((F.coalesce(F.size(_values(t)), F.lit(0)) != 1) | (_depth_change(t) != 0)).alias("bad"),
+        (~is_one_value(t)).alias("bad"),
     )
 
 
