@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.operators.ingest import monthly_counts, undated_records
-from trendspark.operators.merge import merge_snapshot
+from trendspark.operators.merge import first_state, merge_snapshot, upsert
 from trendspark.operators.report import highlights, key_metrics, ranked_sections, report_lines
 from trendspark.operators.segments import Segments, month_cells, seg
 from trendspark.operators.series import dense_counts, last_months_pivot
@@ -28,8 +28,9 @@ from trendspark.sinks.tables import (
     write_summary_json,
     write_table,
 )
-from trendspark.sources.records import load_monthly_counts, require_rows
+from trendspark.sources.records import load_monthly_counts, read_tallies, require_rows
 from trendspark.sources.saved import load_or_recompute, summary_schema
+from trendspark.sources.snapshot_files import snapshot_file_counts
 
 
 @dataclass(frozen=True)
@@ -155,3 +156,44 @@ def refresh_counts(snapshot: DataFrame, deliveries: DataFrame, out_path: str) ->
 def merge_job(snapshot: DataFrame, deliveries: DataFrame, out_path: str) -> DataFrame:
     """Upsert all deliveries into the snapshot and write the merged table."""
     return write_table(merge_snapshot(snapshot, deliveries), out_path)
+
+
+def merge_weekly(snapshot: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
+    """Upsert one delivery week after another, each into the state saved before it.
+
+    Every week reads its own deliveries and the last state only, and saves the next state in a
+    folder of its own, so a failed run can go on from the last week saved. Applying a
+    week again changes nothing. Returns the last state: the snapshot's columns and ``arrived_at``,
+    the arrival of the delivery a record came with, null for a record of the snapshot.
+    """
+    state = write_table(first_state(snapshot), f"{folder}/start")
+    # One value per delivery week.
+    weeks = sorted(r.batch_no for r in deliveries.select("batch_no").distinct().collect())
+    for week in weeks:
+        state = write_table(upsert(state, deliveries.where(F.col("batch_no") == week)), f"{folder}/week-{week:04d}")
+    return state.select(*snapshot.columns, F.col("_arrived_at").alias("arrived_at"))
+
+
+def three_stages(lines: DataFrame, folder: str, lenient: bool = False) -> DataFrame:
+    """From the lines of raw snapshot files to the content of the one-page report.
+
+    The first stage saves the monthly counts of all files as CSV; the statistics stage knows only that
+    file, and the report stage only what the statistics stage saved. With ``lenient`` malformed files add
+    nothing and are listed under ``malformed_files``; otherwise one fails the job. Nothing is written when
+    no record is kept. Returns ``(part, position, label, text)``, each ranked section being a part of its own.
+    """
+    spark = lines.sparkSession
+    counts, malformed = snapshot_file_counts(lines, lenient)
+    write_counts(counts, f"{folder}/monthly_counts", fmt="csv")
+    if lenient:
+        write_table(malformed, f"{folder}/malformed_files")
+    cells = month_cells(read_tallies(spark, f"{folder}/monthly_counts", "csv", feeds=False))
+    trend_statistics(cells, f"{folder}/trend_statistics", None)
+    out = outputs_under(f"{folder}/trend_statistics")
+    content = onepager_content(spark, cells, out.summary, out.stats, None)
+    return content.select(
+        F.when(F.col("part") == "ranked", F.col("label")).otherwise(F.col("part")).alias("part"),
+        F.col("position").cast("int").alias("position"),
+        F.when(F.col("part") == "key_metrics", F.col("label")).alias("label"),
+        "text",
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark.functions.categories import archive_of
-from trendspark.operators import ingest, rankings, report, series, stats, summary
+from trendspark.operators import ingest, rankings, report, series, stats, summary, topics
 from trendspark.operators.merge import merge_snapshot
 from trendspark.operators.segments import month_cells
 from trendspark.plans import jobs
@@ -201,9 +201,35 @@ def archive_segment_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@named_report
+def title_term_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Papers using each title word, last twelve months against the twelve before."""
+    return topics.title_term_trends(_full_records(spark, tables))
+
+
+@named_report
+def category_convergence(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of categories listed on the same papers, last twelve months against the twelve before."""
+    return topics.category_convergence(_records(spark, tables))
+
+
+@named_report
+def field_newcomers(spark: SparkSession, tables: str) -> DataFrame:
+    """Papers, submitters and newcomers per main category and year."""
+    return topics.field_newcomers(_full_records(spark, tables))
+
+
 # ---- deliveries --------------------------------------------------------------
 
 
+@named_report
+def snapshot_merge_weekly(spark: SparkSession, tables: str) -> DataFrame:
+    """Merged snapshot after applying each delivery week to the state saved before it."""
+    return jobs.merge_weekly(
+        _full_records(spark, tables), _deliveries(spark, tables), new_path(spark, "weekly_merge")
+    )
+
+
 @named_report
 def snapshot_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merged snapshot with one current record per paper, written as a table."""
@@ -267,6 +293,12 @@ def snapshot_file_layouts(spark: SparkSession, tables: str) -> DataFrame:
     return snapshot_files.snapshot_file_layouts(_lines(spark, tables))
 
 
+@named_report
+def three_stage_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw snapshot files to saved counts, statistics and one-page content; malformed files skipped."""
+    return jobs.three_stages(_lines(spark, tables), new_path(spark, "three_stages"), lenient=True)
+
+
 # ---- saved monthly counts, per feed -----------------------------------------
 
 

@@ -322,7 +322,46 @@ UNION ALL {_section('Largest Categories (By Volume)', 'last12_total', True)}
 UNION ALL {_section('Categories Losing Momentum', 'yoy_pct', False)}
 UNION ALL {_section('Most Volatile Categories', 'volatility_index', True)}"""
 
+# Dated rows with the months between them and the last event month, in a calendar of n months.
+_AGED_RECORDS = f"""dated AS (SELECT * FROM (
+  SELECT *, {_EVENT_DATE} AS event_date FROM (SELECT *, {_DATE_TEXT} AS date_text, {_MAIN_CAT} AS main_cat FROM preprints))
+  WHERE event_date IS NOT NULL),
+span AS (SELECT date_trunc('month', MAX(event_date)) AS hi,
+  date_diff('month', date_trunc('month', MIN(event_date)), date_trunc('month', MAX(event_date))) + 1 AS n FROM dated),
+aged AS MATERIALIZED (SELECT dated.*, row_number() OVER () AS row_no, n,
+  date_diff('month', date_trunc('month', event_date), hi) AS age FROM dated, span)"""
+
+_LAST_AND_PREV = """COUNT(*) FILTER (age < 12)::BIGINT AS last12_total,
+  COUNT(*) FILTER (n >= 24 AND age >= 12 AND age < 24)::BIGINT AS prev12_total"""
+
+_PAIR_GROWTH = "CASE WHEN prev12_total = 0 THEN 0.0 ELSE (last12_total - prev12_total)::DOUBLE / prev12_total * 100 END AS yoy_pct"
+
+_TERMS = r"list_distinct(list_transform(regexp_extract_all(title, '[\p{L}\p{M}\p{Nd}]+'), lambda x: lower(x)))"
+
+TITLE_TERM_TRENDS_SQL = f"""WITH {_AGED_RECORDS},
+used AS (SELECT age, n, unnest({_TERMS}) AS term FROM aged),
+counts AS (SELECT term, {_LAST_AND_PREV} FROM used GROUP BY term)
+SELECT term, last12_total, prev12_total, {_PAIR_GROWTH},
+  last12_total::DOUBLE / (SELECT COUNT(*) FROM aged WHERE age < 12) * 100 AS last12_share_pct FROM counts"""
+
+CATEGORY_CONVERGENCE_SQL = f"""WITH {_AGED_RECORDS},
+codes AS (SELECT row_no, age, n, unnest(list_distinct(regexp_extract_all(categories, '[^\\s]+'))) AS code FROM aged),
+counts AS (SELECT a.code AS cat_a, b.code AS cat_b, COUNT(*)::BIGINT AS papers, {_LAST_AND_PREV}
+  FROM codes a JOIN (SELECT row_no, code FROM codes) b ON a.row_no = b.row_no AND a.code < b.code GROUP BY ALL)
+SELECT *, (last12_total - prev12_total)::BIGINT AS absolute_change, {_PAIR_GROWTH} FROM counts"""
+
+FIELD_NEWCOMERS_SQL = f"""WITH {_AGED_RECORDS},
+named AS (SELECT main_cat, year(event_date)::INT AS year,
+  CASE WHEN regexp_matches(submitter, '[^\\s]') THEN submitter END AS submitter FROM aged),
+firsts AS (SELECT main_cat, submitter, MIN(year) AS first_year FROM named WHERE submitter IS NOT NULL GROUP BY ALL)
+SELECT main_cat, year, COUNT(*)::BIGINT AS papers, COUNT(DISTINCT submitter)::BIGINT AS submitters,
+  COUNT(DISTINCT submitter) FILTER (first_year = year)::BIGINT AS newcomers
+FROM named LEFT JOIN firsts USING (main_cat, submitter) GROUP BY main_cat, year"""
+
 _EXACT_SQL = {
+    "title_term_trends": TITLE_TERM_TRENDS_SQL,
+    "category_convergence": CATEGORY_CONVERGENCE_SQL,
+    "field_newcomers": FIELD_NEWCOMERS_SQL,
     "record_keys": RECORD_KEYS_SQL,
     "undated_records": UNDATED_RECORDS_SQL,
     "counts_since": COUNTS_SINCE_SQL,
@@ -384,6 +423,8 @@ ROUNDED_COLUMNS = {
     "archive_segment_stats": _STATS_DOUBLES,
     "archive_segment_summary": ("total_yoy_pct", "trend_slope", "cagr_5yr"),
     "cagr_5yr": ("cagr_5yr",),
+    "category_convergence": ("yoy_pct",),
+    "title_term_trends": ("yoy_pct", "last12_share_pct"),
     "category_growth": ("yoy_pct",),
     "category_momentum": ("momentum_slope",),
     "category_share": ("last12_share_pct",),
