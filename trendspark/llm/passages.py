@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.workspace import materialize
@@ -27,6 +27,8 @@ _WORD_BITS = 10
 _MOST_WORDS = (1 << _WORD_BITS) - 1
 # More than the lines of any text.
 _PLACES = 10**10
+# Parts over which the rows of one fingerprint, or of one earlier document, are spread in joins; one bit of a long each.
+_SALTS = 64
 
 
 def split_lines(text: str) -> list[str]:
@@ -71,14 +73,23 @@ def winnow(numbers: np.ndarray, window_words: int, run_words: int) -> tuple[np.n
     return hashes[at], at
 
 
-def repeated_runs(later: np.ndarray, earlier: np.ndarray, shift: int, run_words: int) -> list[int]:
+def repeated_runs(later: Column, earlier: Column, shift: Column, run_words: int) -> Column:
     """Lines of ``later`` in runs of ``run_words`` words or more that equal the lines ``shift`` places before in ``earlier``."""
-    start, stop = max(0, shift), min(len(later), len(earlier) + shift)
-    equal = np.zeros(len(later) + 2, bool)
-    equal[start + 1 : stop + 1] = later[start:stop] == earlier[start - shift : stop - shift]
-    borders = np.flatnonzero(equal[1:] != equal[:-1])
-    total = np.r_[0, np.cumsum(later & _MOST_WORDS)]
-    return [i for a, b in zip(borders[::2], borders[1::2]) if total[b] - total[a] >= run_words for i in range(a, b)]
+    start, stop = F.greatest(F.lit(0), shift), F.least(F.size(later), F.size(earlier) + shift)
+    equal = lambda i: F.coalesce(F.get(later, i) == F.get(earlier, i - shift), F.lit(False))
+    # Places that differ, and those just outside, enclose the runs.
+    borders = F.filter(F.sequence(start - 1, F.greatest(start, stop)), lambda i: ~equal(i))
+    inside = lambda run: F.slice(later, run["before"] + 2, run["after"] - run["before"] - 1)
+    words = lambda run: F.aggregate(inside(run), F.lit(0).cast("long"), lambda n, line: n + line.bitwiseAND(F.lit(_MOST_WORDS)))
+    long_enough = lambda run: (run["after"] - run["before"] > 1) & (words(run) >= run_words)
+    next_to = lambda b: F.zip_with(b, F.slice(b, 2, F.size(b)), lambda before, after: F.struct(before.alias("before"), after.alias("after")))
+    # The one-element array gives the borders a name, so they are found once.
+    runs = F.flatten(F.transform(F.array(borders), next_to))
+    return F.flatten(F.transform(F.filter(runs, long_enough), lambda run: F.sequence(run["before"] + 1, run["after"] - 1)))
+
+
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int")
 
 
 def repeated_lines(docs: DataFrame, run_words: int = 30, window_words: int = 15) -> DataFrame:
@@ -100,23 +111,36 @@ def repeated_lines(docs: DataFrame, run_words: int = 30, window_words: int = 15)
     # One number orders places by document first; unlike a struct it can be compared without sorting.
     place = F.col("doc_id").cast("decimal(20,0)") * places + F.col("p.places")
     prints = rows.select("doc_id", F.explode(F.arrays_zip("prints", "places")).alias("p")).select("doc_id", F.col("p.prints").alias("print"), F.col("p.places").alias("at"), place.alias("place"))
-    first = prints.groupBy("print").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1").select("print", "first")
+    prints = prints.withColumn("salt", _salt())
+    # A common fingerprint's first place is copied only to the parts in which the fingerprint occurs.
+    parts = prints.groupBy("print", "salt").agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    first = parts.groupBy("print").agg(F.min("place").alias("first"), F.sum("n").alias("n"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
+    first = first.filter("n > 1").select("print", "first", F.explode(salts).alias("salt"))
     source = F.floor(F.col("first") / places).cast("long")
     matches = (
-        prints.join(first, "print")
+        prints.join(first, ["print", "salt"])
         .filter("place > first")
-        .select("doc_id", source.alias("source_id"), (F.col("at") - (F.col("first") - source.cast("decimal(20,0)") * places)).cast("long").alias("shift"))
+        .select("doc_id", source.alias("source_id"), (F.col("at") - (F.col("first") - source.cast("decimal(20,0)") * places)).cast("int").alias("shift"))
         .groupBy("doc_id", "source_id")
         .agg(F.collect_set("shift").alias("shifts"))
     )
     numbers = rows.filter(F.size("prints") > 0).select("doc_id", "numbers")
-    sources = numbers.select(F.col("doc_id").alias("source_id"), F.col("numbers").alias("earlier"))
-
-    @F.pandas_udf("array<int>")
-    def runs(later: pd.Series, earlier: pd.Series, shifts: pd.Series) -> pd.Series:
-        return pd.Series([[i for s in each for i in repeated_runs(a, b, s, run_words)] for a, b, each in zip(later, earlier, shifts)])
-
-    found = matches.join(sources, "source_id").join(numbers, "doc_id").select("doc_id", runs("numbers", "earlier", "shifts").alias("lines")).filter(F.size("lines") > 0)
+    # Most documents may repeat the same earlier one, which is then copied to the parts that ask for it.
+    matches = materialize(matches.withColumn("salt", _salt()))
+    asked = matches.select("source_id", "salt").distinct()
+    sources = asked.join(numbers.select(F.col("doc_id").alias("source_id"), F.col("numbers").alias("earlier")), "source_id")
+    sizes = sources.select("source_id", "salt", F.size("earlier").alias("n_earlier"))
+
+    # Only the lines that can stand beside the earlier document's go on, so a long text isn't copied once per match.
+    skipped = F.greatest(F.lit(0), F.array_min("shifts"))
+    stop = F.least(F.size("numbers"), F.col("n_earlier") + F.array_max("shifts"))
+    later = F.slice("numbers", skipped + 1, F.greatest(F.lit(0), stop - skipped))
+    pairs = matches.join(sizes, ["source_id", "salt"]).join(numbers, "doc_id")
+    pairs = pairs.select("doc_id", "source_id", "salt", "shifts", skipped.alias("skipped"), later.alias("later")).join(sources, ["source_id", "salt"])
+    runs = lambda s: repeated_runs(F.col("later"), F.col("earlier"), s - F.col("skipped"), run_words)
+    lines = F.transform(F.flatten(F.transform("shifts", runs)), lambda line: line + F.col("skipped"))
+    found = pairs.select("doc_id", lines.alias("lines")).filter(F.size("lines") > 0)
     return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"))
 
 
