@@ -74,30 +74,38 @@ def winnow(numbers: np.ndarray, window_words: int, run_words: int) -> tuple[np.n
 
 
 def repeated_runs(later: Column, earlier: Column, shift: Column, run_words: int) -> Column:
-    """Lines of ``later`` in runs of ``run_words`` words or more that equal the lines ``shift`` places before in ``earlier``."""
+    """Runs of ``run_words`` words or more in ``later`` that equal the lines ``shift`` places before in ``earlier``.
+
+    Each is a struct of ``before`` and ``after``, the places next to its first and last line.
+    """
     start, stop = F.greatest(F.lit(0), shift), F.least(F.size(later), F.size(earlier) + shift)
-    equal = lambda i: F.coalesce(F.get(later, i) == F.get(earlier, i - shift), F.lit(False))
     # Places that differ, and those just outside, enclose the runs.
-    borders = F.filter(F.sequence(start - 1, F.greatest(start, stop)), lambda i: ~equal(i))
-    inside = lambda run: F.slice(later, run["before"] + 2, run["after"] - run["before"] - 1)
-    words = lambda run: F.aggregate(inside(run), F.lit(0).cast("long"), lambda n, line: n + line.bitwiseAND(F.lit(_MOST_WORDS)))
-    long_enough = lambda run: (run["after"] - run["before"] > 1) & (words(run) >= run_words)
+    borders = F.filter(F.sequence(start - 1, F.greatest(start, stop)), lambda i: F.coalesce(F.get(later, i) != F.get(earlier, i - shift), F.lit(True)))
+
+    def holds(run: Column, lines: Column) -> Column:
+        inside = F.slice(later, run["before"] + 2, lines)
+        return F.aggregate(inside, F.lit(0).cast("long"), lambda n, line: n + line.bitwiseAND(F.lit(_MOST_WORDS))) >= run_words
+
+    def long_enough(run: Column) -> Column:
+        lines = run["after"] - run["before"] - 1
+        # Most long runs have enough words in their first lines, so the rest need not be counted.
+        return (lines > 0) & (holds(run, F.least(lines, F.lit(run_words))) | holds(run, lines))
+
     next_to = lambda b: F.zip_with(b, F.slice(b, 2, F.size(b)), lambda before, after: F.struct(before.alias("before"), after.alias("after")))
     # The one-element array gives the borders a name, so they are found once.
-    runs = F.flatten(F.transform(F.array(borders), next_to))
-    return F.flatten(F.transform(F.filter(runs, long_enough), lambda run: F.sequence(run["before"] + 1, run["after"] - 1)))
+    return F.filter(F.flatten(F.transform(F.array(borders), next_to)), long_enough)
 
 
 def _salt() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int")
 
 
-def repeated_lines(docs: DataFrame, run_words: int = 30, window_words: int = 15) -> DataFrame:
-    """The lines to remove from each document.
+def repeated_passages(docs: DataFrame, run_words: int = 30, window_words: int = 15) -> DataFrame:
+    """The runs of lines to remove from each document.
 
-    Reads ``doc_id`` and ``text``. Returns ``doc_id`` and ``lines`` (ascending places, from 0) for
-    documents that repeat a run of ``run_words`` words or more; the run's first occurrence, by doc_id and
-    place, is not listed. White space around lines makes no difference.
+    Reads ``doc_id`` and ``text``. Returns ``doc_id`` and ``runs`` for documents that repeat a run of ``run_words``
+    words or more: structs of ``start`` and ``stop``, the places (from 0) of a run's first line and of the line after it.
+    Runs may overlap. The first occurrence, by doc_id and place, is not listed. White space around lines makes no difference.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,34 +146,37 @@ def repeated_lines(docs: DataFrame, run_words: int = 30, window_words: int = 15)
     later = F.slice("numbers", skipped + 1, F.greatest(F.lit(0), stop - skipped))
     pairs = matches.join(sizes, ["source_id", "salt"]).join(numbers, "doc_id")
     pairs = pairs.select("doc_id", "source_id", "salt", "shifts", skipped.alias("skipped"), later.alias("later")).join(sources, ["source_id", "salt"])
-    runs = lambda s: repeated_runs(F.col("later"), F.col("earlier"), s - F.col("skipped"), run_words)
-    lines = F.transform(F.flatten(F.transform("shifts", runs)), lambda line: line + F.col("skipped"))
-    found = pairs.select("doc_id", lines.alias("lines")).filter(F.size("lines") > 0)
-    return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"))
+    runs = F.flatten(F.transform("shifts", lambda s: repeated_runs(F.col("later"), F.col("earlier"), s - F.col("skipped"), run_words)))
+    place = lambda run: F.struct((run["before"] + F.col("skipped") + 1).alias("start"), (run["after"] + F.col("skipped")).alias("stop"))
+    found = pairs.select("doc_id", F.transform(runs, place).alias("runs")).filter(F.size("runs") > 0)
+    return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
 
 
 def remove_repeats(docs: DataFrame, run_words: int = 30, window_words: int = 15) -> DataFrame:
     """Documents without the passages that an earlier document, or an earlier place, already holds.
 
     All columns and rows are kept; only ``text`` changes, and ``n_chars``, where there is one, follows it. A text that
-    only repeats others becomes empty; null stays null. See ``repeated_lines``.
+    only repeats others becomes empty; null stays null. See ``repeated_passages``.
     """
-    repeats = repeated_lines(docs, run_words, window_words).select(F.col("doc_id").alias("of"), "lines")
+    repeats = repeated_passages(docs, run_words, window_words).select(F.col("doc_id").alias("of"), F.col("runs.start").alias("starts"), F.col("runs.stop").alias("stops"))
 
     @F.pandas_udf("string")
-    def without(texts: pd.Series, lines: pd.Series) -> pd.Series:
+    def without(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
         kept = []
-        for text, gone in zip(texts, lines):
-            if gone is not None and text:
-                gone = set(gone)
-                text = "".join(line for i, line in enumerate(split_lines(text)) if i not in gone)
+        for text, first, end in zip(texts, starts, stops):
+            if text:
+                lines, at, parts = split_lines(text), 0, []
+                for start, stop in sorted(zip(first, end)):
+                    parts += lines[at:start]
+                    at = max(at, stop)
+                text = "".join(parts + lines[at:])
             kept.append(text)
         return pd.Series(kept, dtype=object)
 
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(repeats, F.col("doc.doc_id") == F.col("of"), "left")
     # Texts that stay whole are not sent to Python.
-    cut = F.col("lines").isNotNull()
-    joined = joined.withColumn("text", F.coalesce(without(F.when(cut, F.col("doc.text")), "lines"), F.col("doc.text")))
+    cut = F.col("starts").isNotNull()
+    joined = joined.withColumn("text", F.coalesce(without(F.when(cut, F.col("doc.text")), "starts", "stops"), F.col("doc.text")))
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
