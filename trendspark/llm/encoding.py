@@ -20,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 END_ID = 1
 _BLANK_RUN = re.compile(r"\s\s").search
 # Pieces kept in each Python worker, about 200 bytes each.
-_PIECES_KEPT = 1_500_000
+_PIECES_KEPT = 500_000
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from trendspark.workspace import materialize
 STEP = 16
 # Parts in which the pieces of one length are ranked.
 _PARTS = 1024
+_DOCS_AT_ONCE = 1000
+_PIECE_TYPES = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
@@ -35,16 +38,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFra
     end = np.array([END_ID], ID_TYPE).tobytes()
     width = length * ID_TYPE.itemsize
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Texts become Python strings one at a time, and pieces leave in small batches.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
-                rows += [(doc_id, i // 4, min(width, len(ids) - i) // 4, len(ids) // 4, ids[i : i + width]) for i in range(0, len(ids), width)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+            for part in (batch.slice(i, _DOCS_AT_ONCE) for i in range(0, batch.num_rows, _DOCS_AT_ONCE)):
+                rows = []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"]):
+                    ids = encoder.encode(text.as_py()) + end
+                    rows += [(doc_id, i // 4, min(width, len(ids) - i) // 4, len(ids) // 4, ids[i : i + width]) for i in range(0, len(ids), width)]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _PIECE_TYPES.values())], list(_PIECE_TYPES))
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def _best_pattern(values: np.ndarray, size: int) -> np.ndarray:

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,13 +109,15 @@ def repeated_passages(docs: DataFrame, run_words: int = 30, window_words: int =
     Runs may overlap. The first occurrence, by doc_id and place, is not listed. White space around lines makes no difference.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Texts become Python strings one at a time, so a worker never holds a batch twice.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = [line_numbers(split_lines(text or "")) for text in batch["text"]]
+            numbers = [line_numbers(split_lines(text.as_py() or "")) for text in batch["text"]]
             prints = [winnow(n, window_words, run_words) for n in numbers]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "numbers": numbers, "prints": [p for p, _ in prints], "places": [a for _, a in prints]})
+            lists = [pa.array(column, pa.list_(pa.int64())) for column in (numbers, [p for p, _ in prints], [a for _, a in prints])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *lists], ["doc_id", "numbers", "prints", "places"])
 
-    rows = materialize(docs.select("doc_id", "text").mapInPandas(read, "doc_id long, numbers array<long>, prints array<long>, places array<long>"))
+    rows = materialize(docs.select("doc_id", "text").mapInArrow(read, "doc_id long, numbers array<long>, prints array<long>, places array<long>"))
     places = F.lit(_PLACES).cast("decimal(11,0)")
     # One number orders places by document first; unlike a struct it can be compared without sorting.
     place = F.col("doc_id").cast("decimal(20,0)") * places + F.col("p.places")

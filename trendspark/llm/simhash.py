@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,9 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     without words has fingerprint 0.
     """
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([_majority(_shingle_hashes(t, shingle_words)) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([_majority(_shingle_hashes(t.as_py(), shingle_words)) for t in texts], pa.int64())
 
     return of(text)
 

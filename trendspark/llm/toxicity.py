@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ _QUOTES = set("\"“”„«»")
 _STEM_LETTERS = range(3, 13)
 # Shorter stems would match too many words by one edit.
 _LEAST_MISSPELT = 5
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 300_000
 # Words of a context window, and the share of its weight that a quoted hit keeps.
 WINDOW = 40
 QUOTED = 0.3
@@ -211,9 +211,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 900) -> To
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` (1 from ``threshold`` on) of every document."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(t) for t in texts], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
 
     scored = docs.select("doc_id", score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -223,8 +223,8 @@ def keep_harmless(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
     """The documents not predicted toxic, all columns as given."""
     model = fit_toxicity(docs, labels)
 
-    @F.pandas_udf("boolean")
-    def harmless(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(t) < threshold for t in texts], dtype=bool)
+    @F.arrow_udf("boolean")
+    def harmless(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(t.as_py()) < threshold for t in texts], pa.bool_())
 
     return docs.filter(harmless("text"))
