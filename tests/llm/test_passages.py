@@ -48,3 +48,19 @@ def test_repeat_within_a_text(spark):
 
 def test_empty_table(spark):
     assert passages.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def _words(rng, count):
+    return " ".join(f"w{rng.randrange(10**6)}" for _ in range(count))
+
+
+def test_passage_of_sentences_that_are_common_alone(spark):
+    rng = random.Random(7)
+    texts = []
+    for _ in range(20):
+        sentences = [_words(rng, 18) + ". " for _ in range(4)]
+        texts += [f"{_words(rng, 20)}. {s}{_words(rng, 20)}. " for s in sentences]
+        texts += [f"{_words(rng, 9)}. {''.join(sentences)}{_words(rng, 9)}. " for _ in range(2)]
+    left = [r.text for r in passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    for i, text in enumerate(texts):
+        assert len(left[i].split()) == (18 if i % 6 == 5 else len(text.split()))

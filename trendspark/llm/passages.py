@@ -1,34 +1,37 @@
 """Removing passages that repeat across or within documents.
 
-Texts are cut into lines and, within them, sentences, here all called lines. Every
-window of lines with enough words is hashed, and winnowing keeps the least hash of each
-stretch as its fingerprint: any repeated run as long as a stretch shares one, wherever it
-lies. Fingerprints are joined with their first occurrence only, so a passage in a third
-of all documents makes one match in each, not one per pair. A match is extended both
-ways over all equal lines, and the later run is removed.
+Every window of ``run_words`` words is hashed, and some are chosen as fingerprints: those that start or
+end with a sentence or line and, where no sentence does, the least hash of each stretch of windows. The choice
+depends on the words alone, so equal passages choose alike, wherever they lie and however long their sentences are.
+A fingerprint covers all the words that its match removes. Whoever holds it first therefore shares enough, and
+one comparison with the first holder settles each window: a passage in a third of all documents
+makes no pairs.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.workspace import materialize
+from trendspark.workspace import new_path
 
 _LINE = re.compile(r"[^\n.!?]*(?:[.!?]+(?![ \n])[^\n.!?]*)*(?:[.!?]+ ?\n?|\n|$)")
-# Low bits of a line's number hold its count of words.
-_WORD_BITS = 10
-_MOST_WORDS = (1 << _WORD_BITS) - 1
-# More than the lines of any text.
-_PLACES = 10**10
-# Parts over which the rows of one fingerprint, or of one earlier document, are spread in joins; one bit of a long each.
+_BLANK, _STOP = (np.isin(np.arange(256), list(found)) for found in (b" \t\n\r\x0b\x0c", b".!?"))
+# An odd number and its inverse modulo 2**64, for hashes of windows from sums over the words before them.
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+_MIXER = 0xD6E8FEB86659FD93
+_BYTES = np.random.default_rng(5).integers(1 << 64, size=256, dtype=np.uint64)
+# More than enough to number the words of any text.
+_PLACE_BITS = 31
+# Parts over which the rows of one fingerprint are spread in joins; one bit of a long each.
 _SALTS = 64
 
 
@@ -37,149 +40,126 @@ def split_lines(text: str) -> list[str]:
     return [line for line in _LINE.findall(text) if line]
 
 
-def line_numbers(lines: list[str]) -> np.ndarray:
-    """A hash of each line without outer blanks and, in the low bits, its count of words."""
-    lines = [line.strip() for line in lines]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
-    words = np.fromiter((line.count(" ") + 1 if line else 0 for line in lines), np.int64, len(lines))
-    return (hashes & ~_MOST_WORDS) | np.minimum(words, _MOST_WORDS)
+@lru_cache(64)
+def _powers(base: int, bits: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(1 << bits, base, np.uint64))
 
 
-def winnow(numbers: np.ndarray, window_words: int, run_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints and their first lines.
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Running sums, from 0, of values times a power of the factor; ``_range_hashes`` reads them."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_FACTOR, len(values).bit_length())[: len(values)], out=sums[1:])
+    return sums
 
-    A window is the fewest lines from one on that hold ``window_words`` words, a stretch the fewest
-    that hold ``run_words``. The least window hash in each stretch is chosen.
-    """
-    total = np.r_[0, np.cumsum(numbers & _MOST_WORDS)]
-    ends = np.searchsorted(total, total[:-1] + window_words)
-    ends = ends[ends < len(total)]
-    if not len(ends):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    # Sums of mixed line hashes; matches are compared line by line later, so order need not count here.
-    with np.errstate(over="ignore"):
-        mixed = (numbers ^ (numbers >> 29)) * np.int64(-7046029254386353131)
-        sums = np.r_[0, np.cumsum(mixed ^ (mixed >> 32))]
-        hashes = (sums[ends] - sums[: len(ends)]) * np.int64(6364136223846793005)
-    hashes ^= hashes >> 31
-    stretches = np.searchsorted(total, total[:-1] + run_words)
-    stretches = stretches[stretches < len(total)]
-    if not len(stretches):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    order = np.argsort(hashes, kind="stable")
-    ranks = np.empty(len(ends) + 1, np.int64)
-    ranks[order], ranks[-1] = np.arange(len(ends)), len(ends)
-    spans = np.stack([np.arange(len(stretches)), np.searchsorted(ends, stretches, side="right")], axis=1)
-    at = np.unique(order[np.minimum.reduceat(ranks, spans.ravel())[::2]])
-    return hashes[at], at
-
-
-def repeated_runs(later: Column, earlier: Column, shift: Column, run_words: int) -> Column:
-    """Runs of ``run_words`` words or more in ``later`` that equal the lines ``shift`` places before in ``earlier``.
-
-    Each is a struct of ``before`` and ``after``, the places next to its first and last line.
-    """
-    start, stop = F.greatest(F.lit(0), shift), F.least(F.size(later), F.size(earlier) + shift)
-    # Places that differ, and those just outside, enclose the runs.
-    borders = F.filter(F.sequence(start - 1, F.greatest(start, stop)), lambda i: F.coalesce(F.get(later, i) != F.get(earlier, i - shift), F.lit(True)))
-
-    def holds(run: Column, lines: Column) -> Column:
-        inside = F.slice(later, run["before"] + 2, lines)
-        return F.aggregate(inside, F.lit(0).cast("long"), lambda n, line: n + line.bitwiseAND(F.lit(_MOST_WORDS))) >= run_words
-
-    def long_enough(run: Column) -> Column:
-        lines = run["after"] - run["before"] - 1
-        # Most long runs have enough words in their first lines, so the rest need not be counted.
-        return (lines > 0) & (holds(run, F.least(lines, F.lit(run_words))) | holds(run, lines))
 
-    next_to = lambda b: F.zip_with(b, F.slice(b, 2, F.size(b)), lambda before, after: F.struct(before.alias("before"), after.alias("after")))
-    # The one-element array gives the borders a name, so they are found once.
-    return F.filter(F.flatten(F.transform(F.array(borders), next_to)), long_enough)
+def _range_hashes(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the values from each start to its stop, whatever their place."""
+    hashes = (sums[stops] - sums[starts]) * _powers(_INVERSE, len(sums).bit_length())[starts]
+    return (hashes ^ (hashes >> np.uint64(31))) * np.uint64(_MIXER)
 
 
-def _salt() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int")
+def fingerprints(text: bytes, run_words: int, shared_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the chosen windows of ``run_words`` words in order, and the bytes where each starts and stops.
 
-
-def repeated_passages(docs: DataFrame, run_words: int = 30, window_words: int = 15) -> DataFrame:
-    """The runs of lines to remove from each document.
-
-    Reads ``doc_id`` and ``text``. Returns ``doc_id`` and ``runs`` for documents that repeat a run of ``run_words``
-    words or more: structs of ``start`` and ``stop``, the places (from 0) of a run's first line and of the line after it.
-    Runs may overlap. The first occurrence, by doc_id and place, is not listed. White space around lines makes no difference.
+    Words are parted by white space, which belongs to the word before it. Any ``shared_words`` words that two texts
+    share hold a window that both choose.
+    """
+    data = np.frombuffer(text, np.uint8)
+    blank = np.ones(len(data) + 2, bool)
+    blank[1:-1] = _BLANK[data]
+    borders = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = borders[::2], borders[1::2]
+    count = len(starts) - run_words + 1
+    if count < 1:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    places = np.arange(count)
+    hashes = _range_hashes(_sums(_range_hashes(_sums(_BYTES[data]), starts, ends)), places, places + run_words)
+
+    # Whether a sentence or a line ends before each word, and after the last.
+    sentence = np.zeros(len(starts) + 1, bool)
+    sentence[1:] = _STOP[data[ends - 1]]
+    feeds = np.searchsorted(starts, np.flatnonzero(data == 10))
+    line = np.zeros(len(starts) + 1, bool)
+    line[feeds] = line[0] = line[-1] = True
+    whole = sentence[:count] | sentence[run_words:]
+    chosen = whole | line[:count] | line[run_words:]
+    # What lies next to the shared words may decide about their first and last window, which don't count.
+    stretch = shared_words - run_words - 1
+    if count >= stretch:
+        # Low bits hold the place, so the least value of a stretch tells where it lies.
+        least = np.where(whole, np.uint64(0), hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | places.view(np.uint64)
+        reach = 1
+        while reach < stretch:
+            step = min(reach, stretch - reach)
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        chosen[least & np.uint64((1 << _PLACE_BITS) - 1)] = True
+    at = np.flatnonzero(chosen)
+    return hashes[at].view(np.int64), starts[at], np.append(starts, len(text))[at + run_words]
+
+
+def repeated_prints(docs: DataFrame, run_words: int = 30, shared_words: int = 50) -> DataFrame:
+    """Documents that repeat a window of ``run_words`` words.
+
+    Reads ``doc_id`` and ``text``. Returns ``doc_id`` and ``prints``, the fingerprints that a document with a lower id
+    holds; the array is empty where a document repeats only itself.
     """
 
     # Texts become Python strings one at a time, so a worker never holds a batch twice.
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = [line_numbers(split_lines(text.as_py() or "")) for text in batch["text"]]
-            prints = [winnow(n, window_words, run_words) for n in numbers]
-            lists = [pa.array(column, pa.list_(pa.int64())) for column in (numbers, [p for p, _ in prints], [a for _, a in prints])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *lists], ["doc_id", "numbers", "prints", "places"])
-
-    rows = materialize(docs.select("doc_id", "text").mapInArrow(read, "doc_id long, numbers array<long>, prints array<long>, places array<long>"))
-    places = F.lit(_PLACES).cast("decimal(11,0)")
-    # One number orders places by document first; unlike a struct it can be compared without sorting.
-    place = F.col("doc_id").cast("decimal(20,0)") * places + F.col("p.places")
-    prints = rows.select("doc_id", F.explode(F.arrays_zip("prints", "places")).alias("p")).select("doc_id", F.col("p.prints").alias("print"), F.col("p.places").alias("at"), place.alias("place"))
-    prints = prints.withColumn("salt", _salt())
-    # A common fingerprint's first place is copied only to the parts in which the fingerprint occurs.
-    parts = prints.groupBy("print", "salt").agg(F.min("place").alias("place"), F.count("*").alias("n"))
-    first = parts.groupBy("print").agg(F.min("place").alias("first"), F.sum("n").alias("n"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+            ids, found = batch["doc_id"].cast(pa.int64()).to_numpy(zero_copy_only=False), []
+            for text in batch["text"]:
+                found.append(np.unique(fingerprints((text.as_py() or "").encode(), run_words, shared_words)[0], return_counts=True))
+            if found:
+                prints, counts = (np.concatenate(part) for part in zip(*found))
+                ids = np.repeat(ids, [len(p) for p, _ in found])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(prints), pa.array(counts > 1)], ["doc_id", "print", "again"])
+
+    path = new_path(docs.sparkSession, "fingerprints")
+    docs.select("doc_id", "text").mapInArrow(read, "doc_id long, print long, again boolean").write.parquet(path)
+    prints = docs.sparkSession.read.parquet(path)
+    prints = prints.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int"))
+    # A common fingerprint's first holder is copied only to the parts in which the fingerprint occurs.
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.max("again").alias("twice"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
     salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
-    first = first.filter("n > 1").select("print", "first", F.explode(salts).alias("salt"))
-    source = F.floor(F.col("first") / places).cast("long")
-    matches = (
-        prints.join(first, ["print", "salt"])
-        .filter("place > first")
-        .select("doc_id", source.alias("source_id"), (F.col("at") - (F.col("first") - source.cast("decimal(20,0)") * places)).cast("int").alias("shift"))
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_set("shift").alias("shifts"))
-    )
-    numbers = rows.filter(F.size("prints") > 0).select("doc_id", "numbers")
-    # Most documents may repeat the same earlier one, which is then copied to the parts that ask for it.
-    matches = materialize(matches.withColumn("salt", _salt()))
-    asked = matches.select("source_id", "salt").distinct()
-    sources = asked.join(numbers.select(F.col("doc_id").alias("source_id"), F.col("numbers").alias("earlier")), "source_id")
-    sizes = sources.select("source_id", "salt", F.size("earlier").alias("n_earlier"))
-
-    # Only the lines that can stand beside the earlier document's go on, so a long text isn't copied once per match.
-    skipped = F.greatest(F.lit(0), F.array_min("shifts"))
-    stop = F.least(F.size("numbers"), F.col("n_earlier") + F.array_max("shifts"))
-    later = F.slice("numbers", skipped + 1, F.greatest(F.lit(0), stop - skipped))
-    pairs = matches.join(sizes, ["source_id", "salt"]).join(numbers, "doc_id")
-    pairs = pairs.select("doc_id", "source_id", "salt", "shifts", skipped.alias("skipped"), later.alias("later")).join(sources, ["source_id", "salt"])
-    runs = F.flatten(F.transform("shifts", lambda s: repeated_runs(F.col("later"), F.col("earlier"), s - F.col("skipped"), run_words)))
-    place = lambda run: F.struct((run["before"] + F.col("skipped") + 1).alias("start"), (run["after"] + F.col("skipped")).alias("stop"))
-    found = pairs.select("doc_id", F.transform(runs, place).alias("runs")).filter(F.size("runs") > 0)
-    return found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
-
-
-def remove_repeats(docs: DataFrame, run_words: int = 30, window_words: int = 15) -> DataFrame:
+    first = first.filter("n > 1 or twice").select("print", "first", F.explode(salts).alias("salt"))
+    held = prints.join(first, ["print", "salt"]).filter("doc_id > first or again")
+    return held.groupBy("doc_id").agg(F.collect_list(F.when(F.col("doc_id") > F.col("first"), F.col("print"))).alias("prints"))
+
+
+def _without(text: str, earlier: np.ndarray, run_words: int, shared_words: int) -> str:
+    """The text without the windows that earlier documents or earlier places hold."""
+    data = text.encode()
+    prints, starts, stops = fingerprints(data, run_words, shared_words)
+    again = np.ones(len(prints), bool)
+    again[np.unique(prints, return_index=True)[1]] = False
+    again |= np.isin(prints, earlier)
+    at, parts = 0, []
+    for start, stop in zip(starts[again].tolist(), stops[again].tolist()):
+        parts.append(data[at:start])
+        at = max(at, stop)
+    return b"".join([*parts, data[at:]]).decode()
+
+
+def remove_repeats(docs: DataFrame, run_words: int = 30, shared_words: int = 50) -> DataFrame:
     """Documents without the passages that an earlier document, or an earlier place, already holds.
 
+    Passages of whole sentences or lines go from ``run_words`` words on. Others go from ``shared_words`` words on, but for
+    fewer than ``shared_words - run_words`` words at either end. White space makes no difference.
+
     All columns and rows are kept; only ``text`` changes, and ``n_chars``, where there is one, follows it. A text that
-    only repeats others becomes empty; null stays null. See ``repeated_passages``.
+    only repeats others becomes empty; null stays null.
     """
-    repeats = repeated_passages(docs, run_words, window_words).select(F.col("doc_id").alias("of"), F.col("runs.start").alias("starts"), F.col("runs.stop").alias("stops"))
+    repeats = repeated_prints(docs, run_words, shared_words).select(F.col("doc_id").alias("of"), "prints")
 
     @F.pandas_udf("string")
-    def without(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
-        kept = []
-        for text, first, end in zip(texts, starts, stops):
-            if text:
-                lines, at, parts = split_lines(text), 0, []
-                for start, stop in sorted(zip(first, end)):
-                    parts += lines[at:start]
-                    at = max(at, stop)
-                text = "".join(parts + lines[at:])
-            kept.append(text)
-        return pd.Series(kept, dtype=object)
+    def without(texts: pd.Series, prints: pd.Series) -> pd.Series:
+        return pd.Series([text and _without(text, earlier, run_words, shared_words) for text, earlier in zip(texts, prints)], dtype=object)
 
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(repeats, F.col("doc.doc_id") == F.col("of"), "left")
     # Texts that stay whole are not sent to Python.
-    cut = F.col("starts").isNotNull()
-    joined = joined.withColumn("text", F.coalesce(without(F.when(cut, F.col("doc.text")), "starts", "stops"), F.col("doc.text")))
+    cut = F.col("prints").isNotNull()
+    joined = joined.withColumn("text", F.coalesce(without(F.when(cut, F.col("doc.text")), "prints"), F.col("doc.text")))
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
