@@ -64,3 +64,14 @@ def test_passage_of_sentences_that_are_common_alone(spark):
     left = [r.text for r in passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
     for i, text in enumerate(texts):
         assert len(left[i].split()) == (18 if i % 6 == 5 else len(text.split()))
+
+
+def test_fifty_shared_words_in_one_long_sentence_are_found(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(200):
+        shared = _words(rng, 50)
+        texts += [f"{_words(rng, rng.randrange(1, 60))} {shared} {_words(rng, rng.randrange(1, 60))}" for _ in range(2)]
+    left = [r.text for r in passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert left[::2] == texts[::2]
+    assert all(30 <= len(text.split()) - len(kept.split()) <= 50 for text, kept in zip(texts[1::2], left[1::2]))
