@@ -39,6 +39,17 @@ def test_links_and_groups(spark):
         assert (rows[i].n_links, rows[i].component_id, rows[i].kept) == (0, i, True)
 
 
+def test_all_links_of_a_group_much_larger_than_a_leaf(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=32) + rng.normal(size=(5000, 32)) * 0.2, rng.normal(size=(5000, 32))])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    rows = vectors.near_duplicates(table, leaf_rows=64).orderBy("vec_id").collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.9).sum(axis=1) - 1
+    assert expected[:5000].mean() > 2500
+    assert sum(r.n_links for r in rows) >= 0.999 * expected.sum()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]])
 def test_nothing_to_compare(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, links int")

@@ -2,9 +2,10 @@
 
 Every tree splits the vectors again and again by a random direction, near the median where they lie thinnest.
 Vectors near a split go to both sides, so close ones seldom part, and
-the trees of the forest find what a single one misses. Only vectors that share a leaf are
-compared. Links are counted in the first leaf that holds both ends, and of each leaf only as
-many links as connect its members are kept, so large groups never become pairs.
+the trees of the forest find what a single one misses. Vectors that share a leaf are compared
+to find the groups, and of each leaf only as many links as connect its members are kept. A group larger than
+a leaf is seldom whole in one, so links are counted afterwards, among all members of each group: block
+against block, and only sums leave a block, so large groups never become pairs.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from trendspark.llm.components import connected_components
 from trendspark.workspace import materialize
 
-# Rows of a leaf that are compared with the whole leaf at once.
+# Rows that are compared with all others of a leaf or block at once.
 _ROWS_AT_ONCE = 512
+# Members of a group that are compared in one piece.
+_BLOCK_ROWS = 2048
 
 
 def _sparse_middle(places: np.ndarray, spill: float) -> tuple[float, float]:
@@ -90,35 +93,56 @@ def unit_vectors(arrays: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _leaf_links(leaf: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
-    """Links counted here per vector, and the smallest vector that links in this leaf lead to."""
+def _leaf_roots(leaf: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
+    """The smallest vector that links in this leaf lead to, for each vector with links here."""
     leaf = leaf.sort_values("id", ignore_index=True)
-    vectors = unit_vectors(leaf["embedding"])
-    ids, copies, here = leaf["id"].to_numpy(), leaf["copies"].to_numpy(), leaf["leaf"].iat[0]
+    vectors, ids = unit_vectors(leaf["embedding"]), leaf["id"].to_numpy()
     linked = np.zeros((len(leaf), len(leaf)), bool)
     for i in range(0, len(leaf), _ROWS_AT_ONCE):
         linked[i : i + _ROWS_AT_ONCE] = vectors[i : i + _ROWS_AT_ONCE] @ vectors.T >= least_cosine
     np.fill_diagonal(linked, False)
     keep = linked.any(axis=1)
-    linked, ids, copies, leaves = linked[np.ix_(keep, keep)], ids[keep], copies[keep], leaf["leaves"][keep]
-    if not len(ids):
-        return pd.DataFrame({"id": ids, "links": copies, "root": ids})
-
-    # Pairs that meet in an earlier leaf are counted there.
-    codes, owner = np.concatenate(leaves.to_numpy()), np.repeat(np.arange(len(ids)), leaves.map(len))
-    earlier, place = np.unique(codes[codes < here], return_inverse=True)
-    member = np.zeros((len(ids), len(earlier)), np.float32)
-    member[owner[codes < here], place] = 1
-    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for i in range(0, len(ids), _ROWS_AT_ONCE):
-        part = slice(i, i + _ROWS_AT_ONCE)
-        links[part] = (linked[part] & (member[part] @ member.T == 0)) @ copies
-    while True:
+    linked, ids = linked[np.ix_(keep, keep)], ids[keep]
+    root = np.arange(len(ids))
+    while len(ids):
         lower = np.array([min(root[i], root[row].min()) for i, row in enumerate(linked)])
         lower = lower[lower]
         if (lower == root).all():
-            return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
+            break
         root = lower
+    return pd.DataFrame({"id": ids, "root": ids[root]})
+
+
+def _block_links(blocks: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
+    """Links of each vector within one block, or with the other of two."""
+    vectors, copies = unit_vectors(blocks["embedding"]), blocks["copies"].to_numpy()
+    links = np.zeros(len(blocks), np.int64)
+    within = blocks["low"].iat[0] == blocks["high"].iat[0]
+    first = np.arange(len(blocks)) if within else np.flatnonzero(blocks["block"] == blocks["low"])
+    second = first if within else np.flatnonzero(blocks["block"] == blocks["high"])
+    for i in range(0, len(first), _ROWS_AT_ONCE):
+        rows = first[i : i + _ROWS_AT_ONCE]
+        linked = (vectors[rows] @ vectors[second].T >= least_cosine) & (rows[:, None] != second)
+        links[rows] += linked @ copies[second]
+        if not within:
+            links[second] += copies[rows] @ linked
+    return pd.DataFrame({"id": blocks["id"], "links": links})
+
+
+def _count_links(distinct: DataFrame, parts: DataFrame, rows: int, least_cosine: float) -> DataFrame:
+    """Links of each vector with all others of its component, as ``linked`` and ``links``."""
+    large = parts.groupBy(F.col("component").alias("of")).count().filter(F.col("count") > _BLOCK_ROWS)
+    # There are few large components, and one may hold most rows, so their sizes go to every task.
+    members = distinct.join(parts, F.col("id") == F.col("node")).join(F.broadcast(large), F.col("component") == F.col("of"), "left")
+    blocks = F.coalesce(F.ceil(F.col("count") / _BLOCK_ROWS), F.lit(1)).cast("int")
+    # Small components share pools of about a block, below 0 to keep them apart from the large ones.
+    pool = -1 - F.pmod(F.xxhash64("component"), F.lit(rows // _BLOCK_ROWS + 1))
+    members = members.select("embedding", "id", "copies", F.coalesce("of", pool).alias("pool"), blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+    pair = lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
+    members = members.select("embedding", "id", "copies", "pool", "block", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)).alias("pair"))
+    members = members.select("embedding", "id", "copies", "pool", "block", "pair.*")
+    counted = members.groupBy("pool", "low", "high").applyInPandas(lambda cell: _block_links(cell, least_cosine), "id long, links long")
+    return counted.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("links"))
 
 
 def near_duplicates(
@@ -149,15 +173,12 @@ def near_duplicates(
         for batch in batches:
             if len(batch):
                 row, leaf = forest.leaves(unit_vectors(batch["embedding"]))
-                order = np.argsort(row, kind="stable")
-                row, leaf = row[order], leaf[order]
-                held = pd.Series(np.split(leaf, np.flatnonzero(np.diff(row)) + 1))
-                yield batch.iloc[row].assign(leaf=leaf, leaves=held.iloc[row].to_numpy())
+                yield batch.iloc[row].assign(leaf=leaf)
 
-    placed = distinct.mapInPandas(place, "embedding array<double>, id long, copies long, leaf long, leaves array<long>")
-    found = materialize(placed.groupBy("leaf").applyInPandas(lambda leaf: _leaf_links(leaf, least_cosine), "id long, links long, root long"))
+    placed = distinct.select("embedding", "id").mapInPandas(place, "embedding array<double>, id long, leaf long")
+    found = placed.groupBy("leaf").applyInPandas(lambda leaf: _leaf_roots(leaf, least_cosine), "id long, root long")
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("links"))
+    links = _count_links(distinct, parts, rows, least_cosine)
     groups = (
         distinct.join(links, F.col("id") == F.col("linked"), "left")
         .join(parts, F.col("id") == F.col("node"), "left")
