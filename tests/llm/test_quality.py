@@ -42,5 +42,15 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert kept == {8, 9, 10, 20}
 
 
+def test_shared_lines_go_and_the_rest_is_judged(spark):
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    banner = " ".join(f"menu{k}" for k in range(25))
+    rows = [(i, f"{own(i, 35 if i < 4 else 55)}\n\n {banner.upper()}\nend", "a") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in quality.quality_verdicts(docs, max_docs=5).collect()}
+    assert {i for i, r in found.items() if r.kept} == {4, 5, 6, 7}
+    assert all(r.text == own(i, 35 if i < 4 else 55) + "\n" for i, r in found.items())
+
+
 def test_empty_table(spark):
     assert quality.quality_verdicts(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -66,37 +66,41 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def _host_lines(docs: DataFrame, host: str) -> Column:
-    """Key and length of each line with a word; the key hashes the host and the line without case and outer blanks."""
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    return F.transform(lines, lambda line: F.struct(F.xxhash64(F.col(host), F.lower(F.trim(line))).alias("key"), F.length(line).alias("chars")))
+def without_shared_lines(docs: DataFrame, host: str = "source", max_docs: int = 50) -> DataFrame:
+    """Each document's text without the lines that more than ``max_docs`` documents of its host hold.
 
-
-def shared_line_chars(docs: DataFrame, host: str = "source", max_docs: int = 50) -> DataFrame:
-    """Characters of each document in lines that more than ``max_docs`` documents of its host hold.
-
-    Documents without such lines are absent. Null hosts count as one host.
+    Returns ``doc_id``, ``text``, ``chars`` (the length before) and ``shared_chars`` (the characters of the lines removed).
+    Lines are equal if they differ only in case and outer blanks; those without a word stay. Null hosts count as one host.
     """
-    lines = _host_lines(docs, host)
-    common = docs.select(F.explode(F.array_distinct(F.transform(lines, lambda x: x["key"]))).alias("key")).groupBy("key").count().filter(F.col("count") > max_docs)
-    held = docs.select("doc_id", F.explode(lines).alias("line")).select("doc_id", "line.*")
-    return held.join(common, "key", "left_semi").groupBy("doc_id").agg(F.sum("chars").alias("shared_chars"))
+    docs = docs.select("doc_id", "text", F.col(host).alias("host"))
+    key = lambda line: F.xxhash64(F.col("host"), F.lower(F.trim(line)))
+    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), key))
+    held = docs.select(F.col("doc_id").alias("of"), F.explode(keys).alias("key"))
+    common = held.groupBy("key").count().filter(F.col("count") > max_docs)
+    shared = held.join(common, "key", "left_semi").groupBy("of").agg(F.collect_list("key").alias("shared"))
+    is_shared = lambda line: line.rlike(WORD) & F.array_contains("shared", key(line))
+    split = lambda lines: F.struct(
+        F.array_join(F.filter(lines, lambda line: ~is_shared(line)), "\n").alias("text"),
+        F.aggregate(F.filter(lines, is_shared), F.lit(0).cast("long"), lambda n, line: n + F.length(line)).alias("shared_chars"),
+    )
+    whole = F.struct("text", F.lit(0).cast("long").alias("shared_chars"))
+    parts = F.when(F.col("shared").isNull(), whole).otherwise(_let(F.split("text", "\n"), split))
+    return docs.join(shared, F.col("doc_id") == F.col("of"), "left").select("doc_id", F.length("text").alias("chars"), parts.alias("parts")).select("doc_id", "parts.text", "chars", "parts.shared_chars")
 
 
 def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_docs: int = 50, max_shared: float = 0.5) -> DataFrame:
-    """Measure every document and say whether it is worth keeping.
+    """Remove lines that a source repeats, measure what is left of every document and say whether it is worth keeping.
 
-    Reads ``doc_id``, ``text`` and ``source``. ``base_failed`` is set for under ``min_words``
-    words, or more than ``max_repeated`` of them in repeated windows. Others are kept
-    unless over ``max_shared`` of their text is lines that more than ``max_docs`` documents
-    of the source hold. Null and empty texts have no words and fail.
+    Reads ``doc_id``, ``text`` and ``source``; the ``text`` returned is without the lines that more than ``max_docs``
+    documents of the source hold, and all measures are of that text. ``base_failed`` is set for under ``min_words``
+    words, or more than ``max_repeated`` of them in repeated windows. Others are kept unless over
+    ``max_shared`` of their text was removed. Null and empty texts have no words and fail.
     """
-    measured = docs.select("doc_id", F.length("text").alias("chars"), text_measures(F.col("text")).alias("m"))
-    measured = measured.select("doc_id", "chars", "m.words.*", "m.n_symbols", "m.n_dup_lines")
+    measured = without_shared_lines(docs, "source", max_docs).withColumn("m", text_measures(F.col("text")))
+    measured = measured.select("doc_id", "text", "chars", "shared_chars", "m.words.*", "m.n_symbols", "m.n_dup_lines")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    shared = shared_line_chars(docs, "source", max_docs).withColumnRenamed("doc_id", "of")
     depleted = F.coalesce(F.col("shared_chars") > max_shared * F.col("chars"), F.lit(False))
-    return measured.join(shared, F.col("doc_id") == F.col("of"), "left").select(
+    return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), F.coalesce("shared_chars", F.lit(0)).alias("shared_chars"),
+        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "shared_chars", "text",
     )
