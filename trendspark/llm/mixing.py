@@ -5,6 +5,7 @@ number of its own sizes; what it can't take goes to the others. A source's
 documents are then taken as often as its share holds it whole, and the rest is a Pareto
 sample: documents ranked by random odds divided by the odds of their inclusion,
 taken from the top until the rest is filled.
+All documents of a source have the same chance, so within it the order is plainly random.
 """
 
 from __future__ import annotations
