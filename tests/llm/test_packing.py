@@ -57,6 +57,11 @@ def test_plan_covers_counts_with_few_sequences():
         assert times.sum() <= least * 1.05 + 64
 
 
+def test_short_pieces_fill_their_sequences(spark):
+    pieces = spark.range(512).selectExpr("id AS doc_id", "0L AS start", "8L AS length")
+    assert packing.pack_pieces(pieces).select("sequence_id").distinct().count() == 2
+
+
 def test_empty_table(spark):
     pieces = packing.token_pieces(spark.createDataFrame([], "doc_id long, text string"), encoding.read_tokenizer(spark, "byte_bpe_50k.json"))
     assert packing.pack_pieces(pieces).count() == 0

@@ -22,7 +22,7 @@ from trendspark.llm.tables import running_total
 from trendspark.workspace import materialize
 
 # Lengths are planned in steps of so many tokens.
-STEP = 16
+STEP = 8
 # Parts in which the pieces of one length are ranked.
 _PARTS = 1024
 _DOCS_AT_ONCE = 1000
