@@ -32,6 +32,12 @@ def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
         return file.read()
 
 
+def read_piece_model(name: str, folder: str | None = None) -> bytes:
+    """The content of a SentencePiece model file, found as in ``read_tokenizer``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _byte_letters() -> dict[int, int]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next one from 256 on."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -39,7 +45,7 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
-_BYTE_LETTERS = _byte_letters()
+BYTE_LETTERS = _byte_letters()
 
 
 class _Pieces(dict):
@@ -58,7 +64,7 @@ class _Pieces(dict):
         elif piece.isalpha() and max(piece) < "\u0100":
             # A Latin word is one unit, so the vocabulary's model can be asked directly.
             text = self.lead + (piece.lower() if self.lower_case else piece)
-            letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
             ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], ID_TYPE).tobytes()
         else:
             ids = self.ids(self.lead + piece)

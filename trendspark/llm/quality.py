@@ -7,22 +7,15 @@ above the limit are removed, and documents that lose too much are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.tables import BLANKS, WORD
+from trendspark.llm.tables import BLANKS, WORD, let
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 3
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body names it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _covered(positions: Column) -> Column:
     """Words covered by the windows that start at these ascending positions."""
     start = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW_WORDS).alias("last"))
@@ -34,7 +27,7 @@ def _repeated_words(hashes: Column) -> Column:
     """Words that lie in windows found twice or more, from the hashes of all windows in order."""
     placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     twice = lambda all_: F.filter(all_, lambda x, k: F.get(all_, k - 1)["h"].eqNullSafe(x["h"]) | F.get(all_, k + 1)["h"].eqNullSafe(x["h"]))
-    found = _let(placed, lambda p: F.sort_array(F.transform(twice(p), lambda x: x["i"])))
+    found = let(placed, lambda p: F.sort_array(F.transform(twice(p), lambda x: x["i"])))
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _covered(found)).otherwise(0)
 
 
@@ -44,7 +37,7 @@ def _word_measures(words: Column) -> Column:
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        F.when(F.size(words) >= WINDOW_WORDS, _let(hashes, _repeated_words)).otherwise(0).cast("long").alias("n_repeat_words"),
+        F.when(F.size(words) >= WINDOW_WORDS, let(hashes, _repeated_words)).otherwise(0).cast("long").alias("n_repeat_words"),
     )
 
 
@@ -60,9 +53,9 @@ def text_measures(text: Column) -> Column:
     words = F.filter(F.split(text, f"{BLANKS}+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return F.struct(
-        _let(words, _word_measures).alias("words"),
+        let(words, _word_measures).alias("words"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     )
 
 
@@ -84,7 +77,7 @@ def without_shared_lines(docs: DataFrame, host: str = "source", max_docs: int =
         F.aggregate(F.filter(lines, is_shared), F.lit(0).cast("long"), lambda n, line: n + F.length(line)).alias("shared_chars"),
     )
     whole = F.struct("text", F.lit(0).cast("long").alias("shared_chars"))
-    parts = F.when(F.col("shared").isNull(), whole).otherwise(_let(F.split("text", "\n"), split))
+    parts = F.when(F.col("shared").isNull(), whole).otherwise(let(F.split("text", "\n"), split))
     return docs.join(shared, F.col("doc_id") == F.col("of"), "left").select("doc_id", F.length("text").alias("chars"), parts.alias("parts")).select("doc_id", "parts.text", "chars", "parts.shared_chars")
 
 

@@ -1,6 +1,6 @@
 """Named queries of the corpus operators over a folder of tables.
 
-Each takes a session and a folder with ``documents``, ``embeddings`` and ``labels`` as Parquet,
+Each takes a session and a folder with ``documents``, ``embeddings``, ``labels`` and ``benchmark`` as Parquet,
 runs one operator over its whole table, and returns what its result comes to.
 """
 
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.llm import language, mixing, packing, passages, quality, simhash, token_files, toxicity, vectors
-from trendspark.llm.encoding import read_tokenizer
+from trendspark.llm import alignment, language, mixing, packing, passages, quality, search, simhash, token_files, toxicity, vectors
+from trendspark.llm.encoding import read_piece_model, read_tokenizer
 from trendspark.llm.tables import held_out
 from trendspark.workspace import new_path
 
@@ -73,3 +73,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources at target weights takes."""
     return mixing.mix_sources(_documents(spark, folder), weights=(3.0, 1.0, 2.0), share=1.5, max_times=2.0).drop("copies")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return search.best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), best=10)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual their links are."""
+    return alignment.align_tokenizers(_documents(spark, folder), read_tokenizer(spark, "byte_bpe_50k.json"), read_piece_model("piece_bpe_32k.model"))
