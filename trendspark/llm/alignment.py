@@ -10,24 +10,28 @@ then tells the likeliest partner of each id.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.encoding import BYTE_LETTERS, ID_TYPE, text_encoder
+from trendspark.llm.encoding import BYTE_LETTERS
 from trendspark.workspace import materialize
 
 # Token ends that one piece of a merge holds.
 PIECE_ENDS = 1 << 16
 # Texts are aligned together until they have so many characters.
 _CHARS_AT_ONCE = 2_000_000
-_WORDS_KEPT = 300_000
+# How byte-level vocabularies split a text before they join bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ALIGNED = pa.schema([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
@@ -92,61 +96,78 @@ def align_ends(a: np.ndarray, b: np.ndarray, ends: int = PIECE_ENDS) -> tuple[np
     return whole(links_a), whole(links_b), whole(groups_a), whole(groups_b), whole(closes_a, bool), whole(closes_b, bool)
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``starts[i]`` to ``starts[i] + sizes[i] - 1`` of every i, one after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _byte_encoder(content: str) -> tiktoken.Encoding:
+    """A byte-level vocabulary from its ``tokenizers`` file; special tokens are left out."""
+    parsed = json.loads(content)
+    vocabulary = parsed["model"]["vocab"]
+    joined = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in parsed["model"]["merges"]]
+    if parsed["normalizer"] or parsed["pre_tokenizer"]["type"] != "ByteLevel" or joined != sorted(joined):
+        raise ValueError("the file must hold a byte-level vocabulary, numbered in the order of its merges")
+    letters = {chr(BYTE_LETTERS.get(i, i)): i for i in range(256)}
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if letters.keys() >= {*token}}
+    return tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class _PieceEncoder:
-    """Ids by a SentencePiece model. No piece of it reaches over the start of a word, so words are encoded once and kept."""
+    """Ids by a SentencePiece model. No piece of it reaches over the start of a word, so equal words are encoded once."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.token_bytes = [bytes([int(p[3:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.model.encode(text), ID_TYPE).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        if not self.by_word or "" in words:
-            return self._ids(text)
-        if len(self.words) > _WORDS_KEPT:
-            self.words.clear()
-        kept = self.words
-        for word in set(words).difference(kept):
-            kept[word] = self._ids(word)
-        return b"".join(map(kept.__getitem__, words))
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' ids, how many each has, and whether they spell a space and the text."""
+        places: dict[str, int] = {}
+        units, counts = [], []
+        for text in texts:
+            words = text.split(" ")
+            if not self.by_word or "" in words:
+                words = [text]
+            units += [places.setdefault(word, len(places)) for word in words]
+            counts.append(len(words))
+        encoded = self.model.encode([*places], num_threads=1)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int64, sizes.sum())
+        kept = np.ones(len(places), bool)
+        if b"".join(map(self.token_bytes.__getitem__, ids.tolist())) != "".join(f" {word}" for word in places).encode():
+            kept = np.array([b"".join(map(self.token_bytes.__getitem__, i)) == f" {word}".encode() for word, i in zip(places, encoded)])
+        units = np.array(units, np.int64)
+        edges = np.r_[0, np.cumsum(counts)]
+        of_text = lambda values: np.diff(np.r_[0, np.cumsum(values)][edges])
+        return ids[_runs((np.cumsum(sizes) - sizes)[units], sizes[units])], of_text(sizes[units]), of_text(~kept[units]) == 0
 
 
 class _Aligner:
     """Aligns texts between a byte-level vocabulary (A) and SentencePiece pieces (B)."""
 
     def __init__(self, a_file: str, b_file: bytes):
-        self.a, self.b = text_encoder(a_file), _PieceEncoder(b_file)
-        vocabulary = self.a.tokenizer.get_vocab()
-        letters = {chr(BYTE_LETTERS.get(i, i)): i for i in range(256)}
-        self.a_bytes = [b""] * (1 + max(vocabulary.values()))
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(letters[c] for c in token) if letters.keys() >= {*token} else token.encode()
-        self.sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in (self.a_bytes, self.b.token_bytes)]
+        self.a, self.b = _byte_encoder(a_file), _PieceEncoder(b_file)
+        self.sizes = [np.zeros(self.a.max_token_value + 1, np.int64), np.array([*map(len, self.b.token_bytes)], np.int64)]
+        for token in self.a.token_byte_values():
+            self.sizes[0][self.a.encode_single_token(token)] = len(token)
         # Each id as text, with what follows it inside its group and at the group's end.
-        marks = [(len(self.a_bytes), ",|"), (len(self.b.token_bytes), ",;")]
-        self.names = [f"{i}{mark}".encode() for n, both in marks for i in range(n) for mark in both]
-
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """A's and B's ids; none if the text is null or empty, or if either loses part of it."""
-        none = np.empty(0, ID_TYPE)
-        if not text:
-            return none, none
-        a = np.frombuffer(self.a.encode(f" {text}"), ID_TYPE)
-        b = np.frombuffer(self.b.encode(text), ID_TYPE)
-        plain = f" {text}".encode()
-        same = b"".join(map(self.a_bytes.__getitem__, a.tolist())) == plain == b"".join(map(self.b.token_bytes.__getitem__, b.tolist()))
-        return (a, b) if same else (none, none)
-
-    def align(self, doc_ids: list[int], texts: list[str | None], part: int) -> pa.RecordBatch:
-        tokens = [self.tokens(text) for text in texts]
-        counts = np.array([[len(a), len(b)] for a, b in tokens], np.int64)
-        a_ids, b_ids = (np.concatenate(ids).astype(np.int64) for ids in zip(*tokens))
+        marks = zip(self.sizes, (",|", ",;"))
+        self.names = np.array([f"{i}{mark}".encode() for of, both in marks for i in range(len(of)) for mark in both])
+        self.name_sizes = np.char.str_len(self.names)
+
+    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """A's and B's ids of all texts, and how many each text has; none for a text that is empty or that B changes."""
+        b_ids, b_counts, kept = self.b.encode(texts)
+        kept &= np.array([*map(bool, texts)])
+        a = [self.a.encode_ordinary(f" {text}") if keep else () for text, keep in zip(texts, kept)]
+        counts = np.stack([np.fromiter(map(len, a), np.int64, len(a)), np.where(kept, b_counts, 0)], axis=1)
+        return [np.fromiter(chain.from_iterable(a), np.int64, counts[:, 0].sum()), b_ids[np.repeat(kept, b_counts)]], counts
+
+    def align(self, doc_ids: list[int], texts: list[str], part: int) -> pa.RecordBatch:
+        (a_ids, b_ids), counts = self.tokens(texts)
         a_first, b_first = (np.r_[0, np.cumsum(n)] for n in counts.T)
         a, b, group_a, group_b, closes_a, closes_b = align_ends(np.cumsum(self.sizes[0][a_ids]), np.cumsum(self.sizes[1][b_ids]))
 
@@ -154,19 +175,19 @@ class _Aligner:
         last_a, last_b = np.flatnonzero(closes_a) + 1, np.flatnonzero(closes_b) + 1
         names = np.empty(len(a_ids) + len(b_ids), np.int64)
         names[np.arange(len(a_ids)) + np.r_[0, last_b][group_a]] = 2 * a_ids + closes_a
-        names[np.arange(len(b_ids)) + np.r_[last_a, 0][group_b]] = 2 * (len(self.a_bytes) + b_ids) + closes_b
-        digests = []
-        for start, end in zip(a_first + b_first, (a_first + b_first)[1:]):
-            text = b"".join(map(self.names.__getitem__, names[start:end].tolist()))[:-1]
-            digests.append(hashlib.sha256(text).hexdigest() if end > start else "")
-
-        doc_of = np.repeat(np.arange(len(tokens)), counts[:, 0])
-        possible = len(self.a_bytes) * len(self.b.token_bytes)
-        linked, times = np.unique(doc_of[a] * possible + a_ids[a] * len(self.b.token_bytes) + b_ids[b], return_counts=True)
-        edges = np.searchsorted(linked, np.arange(len(tokens) + 1) * possible)
+        names[np.arange(len(b_ids)) + np.r_[last_a, 0][group_b]] = 2 * (len(self.sizes[0]) + b_ids) + closes_b
+        written = self.names[names].view(np.uint8)
+        written = memoryview(written[written > 0])
+        edges = np.r_[0, np.cumsum(self.name_sizes[names])][a_first + b_first].tolist()
+        digests = [hashlib.sha256(written[start : end - 1]).hexdigest() if end > start else "" for start, end in zip(edges, edges[1:])]
+
+        doc_of = np.repeat(np.arange(len(texts)), counts[:, 0])
+        n_a, n_b = map(len, self.sizes)
+        linked, times = np.unique((doc_of[a] * n_a + a_ids[a]) * n_b + b_ids[b], return_counts=True)
+        edges = np.searchsorted(linked, np.arange(len(texts) + 1) * n_a * n_b)
         groups = np.diff(np.r_[0, np.cumsum(closes_a)][a_first])
-        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values, pa.int64())) for values in (linked % possible, times)]
-        columns = [doc_ids, *counts.T, groups, np.diff(np.r_[0, np.cumsum(times)][edges]), digests, [part] * len(tokens)]
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values, pa.int64())) for values in (linked % (n_a * n_b), times)]
+        columns = [doc_ids, *counts.T, groups, np.diff(np.r_[0, np.cumsum(times)][edges]), digests, [part] * len(texts)]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ALIGNED)] + lists, schema=_ALIGNED)
 
 
@@ -184,8 +205,8 @@ def _aligned_texts(docs: DataFrame, a_file: str, b_file: bytes) -> DataFrame:
             doc_ids, texts, chars = [], [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 doc_ids.append(doc_id.as_py())
-                texts.append(text.as_py())
-                chars += len(texts[-1] or "")
+                texts.append(text.as_py() or "")
+                chars += len(texts[-1])
                 if chars >= _CHARS_AT_ONCE:
                     yield aligner.align(doc_ids, texts, part)
                     doc_ids, texts, chars, part = [], [], 0, part + 1
