@@ -49,6 +49,9 @@ def test_shared_lines_go_and_the_rest_is_judged(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r for r in quality.quality_verdicts(docs, max_docs=5).collect()}
     assert {i for i, r in found.items() if r.kept} == {4, 5, 6, 7}
+    # What is measured is the whole text, shared lines included.
+    assert {i: tuple(r)[1:6] for i, r in found.items()} == {i: _plain(text) for i, text, _ in rows}
+    assert not any(r.base_failed for r in found.values())
     assert all(r.text == own(i, 35 if i < 4 else 55) + "\n" for i, r in found.items())
 
 

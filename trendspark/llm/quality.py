@@ -62,7 +62,7 @@ def text_measures(text: Column) -> Column:
 def without_shared_lines(docs: DataFrame, host: str = "source", max_docs: int = 50) -> DataFrame:
     """Each document's text without the lines that more than ``max_docs`` documents of its host hold.
 
-    Returns ``doc_id``, ``text``, ``chars`` (the length before) and ``shared_chars`` (the characters of the lines removed).
+    Returns ``doc_id``, ``text``, ``whole_text`` (the text before) and ``shared_chars`` (the characters of the lines removed).
     Lines are equal if they differ only in case and outer blanks; those without a word stay. Null hosts count as one host.
     """
     docs = docs.select("doc_id", "text", F.col(host).alias("host"))
@@ -78,22 +78,23 @@ def without_shared_lines(docs: DataFrame, host: str = "source", max_docs: int =
     )
     whole = F.struct("text", F.lit(0).cast("long").alias("shared_chars"))
     parts = F.when(F.col("shared").isNull(), whole).otherwise(let(F.split("text", "\n"), split))
-    return docs.join(shared, F.col("doc_id") == F.col("of"), "left").select("doc_id", F.length("text").alias("chars"), parts.alias("parts")).select("doc_id", "parts.text", "chars", "parts.shared_chars")
+    return docs.join(shared, F.col("doc_id") == F.col("of"), "left").select("doc_id", F.col("text").alias("whole_text"), parts.alias("parts")).select("doc_id", "parts.text", "whole_text", "parts.shared_chars")
 
 
 def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_docs: int = 50, max_shared: float = 0.5) -> DataFrame:
-    """Remove lines that a source repeats, measure what is left of every document and say whether it is worth keeping.
+    """Measure every document, remove lines that its source repeats, and say whether the document is worth keeping.
 
-    Reads ``doc_id``, ``text`` and ``source``; the ``text`` returned is without the lines that more than ``max_docs``
-    documents of the source hold, and all measures are of that text. ``base_failed`` is set for under ``min_words``
-    words, or more than ``max_repeated`` of them in repeated windows. Others are kept unless over
-    ``max_shared`` of their text was removed. Null and empty texts have no words and fail.
+    Reads ``doc_id``, ``text`` and ``source``. All measures are of the whole text. ``base_failed`` is set for under
+    ``min_words`` words, or more than ``max_repeated`` of them in repeated windows. The ``text`` returned is without the lines
+    that more than ``max_docs`` documents of the source hold. A document is kept if neither its whole text nor what is left
+    fails, and at most ``max_shared`` of its text was removed. Null and empty texts have no words and fail.
     """
-    measured = without_shared_lines(docs, "source", max_docs).withColumn("m", text_measures(F.col("text")))
-    measured = measured.select("doc_id", "text", "chars", "shared_chars", "m.words.*", "m.n_symbols", "m.n_dup_lines")
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    depleted = F.coalesce(F.col("shared_chars") > max_shared * F.col("chars"), F.lit(False))
-    return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "shared_chars", "text",
+    split = without_shared_lines(docs, "source", max_docs).withColumn("m", text_measures(F.col("whole_text")))
+    # Most documents lose nothing, and need no second look.
+    split = split.withColumn("left", F.when(F.col("shared_chars") > 0, text_measures(F.col("text"))).otherwise(F.col("m")))
+    fails = lambda m: (m["words"]["n_words"] < min_words) | (m["words"]["n_repeat_words"] > max_repeated * m["words"]["n_words"])
+    depleted = F.coalesce(F.col("shared_chars") > max_shared * F.length("whole_text"), F.lit(False))
+    return split.select(
+        "doc_id", "m.words.n_words", "m.words.word_chars", "m.n_symbols", "m.n_dup_lines", "m.words.n_repeat_words",
+        fails(F.col("m")).alias("base_failed"), (~fails(F.col("m")) & ~fails(F.col("left")) & ~depleted).alias("kept"), "shared_chars", "text",
     )
