@@ -31,6 +31,8 @@ from trendspark.sinks.tables import (
 from trendspark.sources.records import load_monthly_counts, read_tallies, require_rows
 from trendspark.sources.saved import load_or_recompute, summary_schema
 from trendspark.sources.snapshot_files import snapshot_file_counts
+from trendspark.streaming.current_papers import CurrentPapers
+from trendspark.workspace import finished_tables, step_name
 
 
 @dataclass(frozen=True)
@@ -174,6 +176,27 @@ def merge_weekly(snapshot: DataFrame, deliveries: DataFrame, folder: str) -> Dat
     return state.select(*snapshot.columns, F.col("_arrived_at").alias("arrived_at"))
 
 
+def weekly_editions(snapshot: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
+    """Category statistics after every delivery week, each paper counted once by its current record.
+
+    Each week is applied to the state saved after the week before, reading that week's deliveries only, and
+    its statistics are computed from the counts that this leaves. A run over the same folder goes on after the last week
+    published; weeks already published stay as they are. Returns all editions, ``batch_no`` and the statistics.
+    """
+    spark = snapshot.sparkSession
+    state = CurrentPapers(spark, f"{folder}/state")
+    state.start(snapshot)
+    published = {int(name[:10]): name for name in finished_tables(spark, f"{folder}/editions")}
+    # One value per delivery week.
+    for week in sorted(r.batch_no for r in deliveries.select("batch_no").distinct().collect()):
+        if week not in published:
+            counts = state.apply(deliveries.where(F.col("batch_no") == week), week)
+            edition = category_stats(month_cells(counts)).select(F.lit(week).cast("long").alias("batch_no"), "*")
+            published[week] = step_name(week)
+            edition.coalesce(1).write.parquet(f"{folder}/editions/{published[week]}")
+    return spark.read.parquet(*[f"{folder}/editions/{name}" for name in published.values()])
+
+
 def three_stages(lines: DataFrame, folder: str, lenient: bool = False) -> DataFrame:
     """From the lines of raw snapshot files to the content of the one-page report.
 

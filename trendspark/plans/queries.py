@@ -230,6 +230,12 @@ def snapshot_merge_weekly(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@named_report
+def weekly_trend_edition(spark: SparkSession, tables: str) -> DataFrame:
+    """Category statistics after every delivery week, over each paper's current record."""
+    return jobs.weekly_editions(_records(spark, tables), _deliveries(spark, tables), new_path(spark, "weekly_editions"))
+
+
 @named_report
 def snapshot_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merged snapshot with one current record per paper, written as a table."""

@@ -25,9 +25,9 @@ _EVENT_DATE = """COALESCE(
 _MAIN_CAT = "COALESCE(NULLIF(regexp_extract(categories, '([^\\s]+)', 1), ''), 'unknown')"
 
 
-def _keyed(source: str) -> str:
-    return f"""(SELECT paper_id, date_text, {_EVENT_DATE} AS event_date, main_cat FROM
-  (SELECT paper_id, {_DATE_TEXT} AS date_text, {_MAIN_CAT} AS main_cat FROM {source}))"""
+def _keyed(source: str, also: str = "") -> str:
+    return f"""(SELECT {also} paper_id, date_text, {_EVENT_DATE} AS event_date, main_cat FROM
+  (SELECT {also} paper_id, {_DATE_TEXT} AS date_text, {_MAIN_CAT} AS main_cat FROM {source}))"""
 
 
 def _counts(source: str, where: str = "TRUE") -> str:
@@ -180,6 +180,24 @@ MERGED_MONTHLY_COUNTS_SQL = f"SELECT * FROM {_counts(_MERGED)}"
 
 MERGED_CATEGORY_STATS_SQL = _one_segment_stats(_counts(_MERGED))
 
+# Each week's edition is a segment of its own, over the snapshot and all deliveries up to that week.
+_RECORDS_BY_EDITION = """(SELECT * EXCLUDE (rn) FROM (
+  SELECT week, rows.*, row_number() OVER (PARTITION BY week, paper_id ORDER BY src DESC, arrived_at DESC NULLS LAST,
+      COALESCE(len(versions), 0) DESC, update_date DESC NULLS LAST, categories DESC NULLS LAST,
+      versions DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT batch_no AS week FROM preprint_batches)
+  JOIN (SELECT 0 AS src, -1 AS batch_no, NULL::TIMESTAMPTZ AS arrived_at, * FROM preprints
+        UNION ALL BY NAME
+        SELECT 1 AS src, * FROM preprint_batches) AS rows ON rows.batch_no <= week)
+  WHERE rn = 1)"""
+
+_EDITION_CELLS = f"""(SELECT week, date_trunc('month', event_date)::DATE AS ym, main_cat, COUNT(*)::BIGINT AS cnt
+  FROM {_keyed(_RECORDS_BY_EDITION, 'week,')} WHERE event_date IS NOT NULL GROUP BY ALL)"""
+
+WEEKLY_TREND_EDITION_SQL = f"""WITH {_grid(_EDITION_CELLS, 'week')},
+{_stats(seg='week')}
+SELECT week::BIGINT AS batch_no, {_STATS_COLS} FROM stats"""
+
 LOAD_MONTHLY_COUNTS_SQL = """SELECT feed, date_trunc('month', year_month)::DATE AS year_month, main_cat,
   SUM(count)::BIGINT AS count FROM month_tallies GROUP BY ALL"""
 
@@ -375,6 +393,7 @@ _EXACT_SQL = {
     "refreshed_category_stats": REFRESHED_CATEGORY_STATS_SQL,
     "merged_monthly_counts": MERGED_MONTHLY_COUNTS_SQL,
     "merged_category_stats": MERGED_CATEGORY_STATS_SQL,
+    "weekly_trend_edition": WEEKLY_TREND_EDITION_SQL,
     "load_monthly_counts": LOAD_MONTHLY_COUNTS_SQL,
     "month_labels": MONTH_LABELS_SQL,
     "dense_counts": DENSE_COUNTS_SQL,
@@ -445,6 +464,7 @@ ROUNDED_COLUMNS = {
     "growth_vs_volume": ("yoy_pct", "momentum_slope"),
     "load_or_recompute": ("total_yoy_pct", "cagr_5yr"),
     "merged_category_stats": _STATS_DOUBLES,
+    "weekly_trend_edition": _STATS_DOUBLES,
     "most_volatile": ("volatility_index", "last12_volatility", "last12_avg_per_month"),
     "overall_growth": ("total_yoy_pct",),
     "recent_averages": ("rolling6_avg", "rolling12_avg"),

@@ -7,21 +7,20 @@ for being late. State holds one row per cell, which grows with the calendar
 and the number of categories, not with the number of records.
 
 Progress and state live in the checkpoint folder, so a stopped job resumes
-where it stopped without losing or recounting a row. Every trigger appends
-the cells it changed, with their new totals and the trigger's batch id; the
-current counts are each cell's row of the greatest batch id. Nothing in the
-sink is ever replaced, and a replayed trigger appends the same values again,
-which changes no cell.
+where it stopped without losing or recounting a row. Every trigger writes the
+whole counts table, which is small, under a name of its own, and the current
+counts are the last table written to its end. Nothing in the sink is
+ever replaced: a trigger that runs again after a failure writes a new table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendspark.operators.ingest import monthly_counts
 from trendspark.sources.records import DELIVERY_SCHEMA
+from trendspark.workspace import finished_tables, step_name
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -49,7 +48,7 @@ def start_monthly_counts(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; each trigger appends the whole counts table to ``sink_path``.
+    """Start the stream; each trigger writes the whole counts table under ``sink_path``.
 
     With ``available_now`` the query processes what has arrived and stops,
     which is how a weekly scheduled run uses it.
@@ -57,7 +56,7 @@ def start_monthly_counts(
     counts = streaming_counts(delivery_stream(spark, source_dir, files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink_path)
+        batch.write.parquet(f"{sink_path}/{step_name(batch_id)}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -70,13 +69,8 @@ def start_monthly_counts(
 
 
 def current_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The counts table of the last trigger.
-
-    A trigger that runs again after a failure writes the same rows once more, so equal rows count once.
-    """
-    tables = spark.read.parquet(sink_path)
-    last = tables.agg(F.max("batch_id")).scalar()
-    return tables.where(F.col("batch_id") == last).select("year_month", "main_cat", "count").distinct()
+    """The counts table of the last trigger; earlier tables are not read."""
+    return spark.read.parquet(f"{sink_path}/{finished_tables(spark, sink_path)[-1]}")
 
 
 def run_until_caught_up(

@@ -40,6 +40,21 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables under a folder that were written to their end, in order; none if there is no such folder.
+
+    A table whose job was cut off has no success mark, so it is never read.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().getName() for mark in found or [])
+
+
+def step_name(step: int, kind: str = "table") -> str:
+    """A fresh name for what a numbered step writes; names sort by step, then by kind."""
+    return f"{step:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut a plan's lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
