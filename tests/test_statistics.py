@@ -165,3 +165,18 @@ def test_last_months_pivot_keeps_empty_months(short_history):
 def test_windows_must_be_positive(short_history):
     with pytest.raises(ValueError):
         stats.category_stats(short_history, ["feed"], recent_months=0)
+
+
+def test_growth_that_size_cannot_support_leaves_the_top(spark):
+    # Made-up counts: one tiny category triples, large ones grow by a tenth or shrink.
+    month = lambda i: dt.date(2020 + i // 12, i % 12 + 1, 1)
+    yearly = {"tiny": (1, 3), "large": (50_000, 55_000), "steady": (40_000, 40_400), "falling": (30_000, 27_000), "dormant": (0, 0)}
+    rows = [(month(12 * year + 5), cat, n[year]) for cat, n in yearly.items() for year in (0, 1)]
+    rows += [(month(0), "dormant", 0), (month(23), "dormant", 0)]
+    cells = spark.createDataFrame(rows, "year_month date, main_cat string, count long")
+    found = {r.main_cat: r for r in rankings.dependable_growth(cells).collect()}
+    assert found["large"].rank == 1 and "dormant" not in found
+    assert found["tiny"].yoy_pct == 200 and found["tiny"].supported_yoy_pct < 5
+    assert abs(found["large"].supported_yoy_pct - 10) < 0.2
+    short = cells.where("year_month > '2020-01-01'")
+    assert rankings.dependable_growth(short).count() == 0

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.operators.segments import Segments, attach, positive, seg
+from trendspark.operators.segments import Segments, attach, calendar, positive, seg
+from trendspark.operators.stats import category_stats
 
 # Every ranked list of the summary: (name, metric, descending?).
 RANKINGS: dict[str, tuple[str, bool]] = {
@@ -132,3 +133,34 @@ def growth_vs_volume(stats: DataFrame, by: Segments | None = None, label_top: in
         "momentum_slope",
         F.coalesce(F.col("labelled"), F.lit(False)).alias("labelled"),
     )
+
+
+def dependable_growth(cells: DataFrame, by: Segments | None = None) -> DataFrame:
+    """Categories ranked by the growth that their size supports, so that chance can't top the list.
+
+    A few records more or less double or halve a small category. Its growth is therefore drawn towards its segment's common
+    growth, the more so the fewer records it has and the less the growth of categories differs beyond chance:
+    an empirical Bayes estimate of log growth with a normal prior, fitted by the method of moments. Growth compares
+    the last twelve months with the twelve before, half a record added to each. Segments with under 24 months
+    and categories without a record in either period are left out.
+
+    Returns ``rank``, ``main_cat``, ``last12_total``, ``prev12_total``, ``yoy_pct`` and ``supported_yoy_pct`` per segment.
+    """
+    keys = seg(by)
+    measured = category_stats(cells, keys).select(*keys, "main_cat", "last12_total", "prev12_total", "yoy_pct")
+    totals = attach(measured, calendar(cells, keys).select(*keys, "n_months"), keys)
+    last, prev = F.col("last12_total"), F.col("prev12_total")
+    y, v, t = F.col("y"), F.col("v"), F.col("t")
+    change = totals.where((F.col("n_months") >= 24) & (last + prev > 0)).select(
+        "*", F.log((last + 0.5) / (prev + 0.5)).alias("y"), (1 / (last + 0.5) + 1 / (prev + 0.5)).alias("v")
+    )
+    centred = attach(change, change.groupBy(*keys).agg((F.sum(y / v) / F.sum(1 / v)).alias("c")), keys)
+    beyond_chance = F.sum((y - F.col("c")) ** 2 / v) - (F.count("*") - 1)
+    weight = F.sum(1 / v) - F.sum(1 / v**2) / F.sum(1 / v)
+    spread = centred.groupBy(*keys).agg(F.when(F.count("*") == 1, 0.0).otherwise(F.greatest(F.lit(0.0), F.try_divide(beyond_chance, weight))).alias("t"))
+    spread_out = attach(change, spread, keys)
+    common = spread_out.groupBy(*keys).agg((F.sum(y / (v + t)) / F.sum(1 / (v + t))).alias("g"))
+    supported = (F.exp((t * y + v * F.col("g")) / (t + v)) - 1) * 100
+    rated = attach(spread_out, common, keys).withColumn("supported_yoy_pct", supported)
+    order = Window.partitionBy(*keys).orderBy(F.round("supported_yoy_pct", 6).desc(), "main_cat")
+    return rated.select(*keys, F.row_number().over(order).alias("rank"), "main_cat", "last12_total", "prev12_total", "yoy_pct", "supported_yoy_pct")

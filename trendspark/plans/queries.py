@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark.functions.categories import archive_of
-from trendspark.operators import ingest, rankings, report, series, stats, summary, topics
+from trendspark.operators import breaks, ingest, rankings, report, series, stats, summary, topics
 from trendspark.operators.merge import merge_snapshot
 from trendspark.operators.segments import month_cells
 from trendspark.plans import jobs
@@ -397,6 +397,18 @@ def category_stats_custom_window(spark: SparkSession, tables: str) -> DataFrame:
     return _ordered_stats(_feed_stats(spark, tables, recent_months=6, slope_window=12), FEED)
 
 
+@named_report
+def trend_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """The spans of each category's history per feed, each with a trend of its own."""
+    return breaks.trend_breaks(_feed_cells(spark, tables), FEED)
+
+
+@named_report
+def dependable_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Categories per feed by the growth that their size supports."""
+    return rankings.dependable_growth(_feed_cells(spark, tables), FEED)
+
+
 @named_report
 def top_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Five fastest-growing categories per feed."""

@@ -232,6 +232,21 @@ CATEGORY_STATS_CUSTOM_WINDOW_SQL = f"""WITH {_grid(_TALLY_CELLS, 'feed')},
 {_stats(6, 12)}
 SELECT feed, {_STATS_COLS} FROM stats"""
 
+DEPENDABLE_GROWTH_SQL = f"""{_FEED_STATS},
+change AS (SELECT s.*, ln((last12_total + 0.5) / (prev12_total + 0.5)) AS y,
+    1 / (last12_total + 0.5) + 1 / (prev12_total + 0.5) AS v
+  FROM stats s JOIN cal USING (feed) WHERE cal.n >= 24 AND last12_total + prev12_total > 0),
+centre AS (SELECT feed, SUM(y / v) / SUM(1 / v) AS c FROM change GROUP BY feed),
+spread AS (SELECT feed, CASE WHEN COUNT(*) = 1 THEN 0.0 ELSE greatest(0.0,
+    (SUM((y - c) ** 2 / v) - (COUNT(*) - 1)) / (SUM(1 / v) - SUM(1 / v ** 2) / SUM(1 / v))) END AS t
+  FROM change JOIN centre USING (feed) GROUP BY feed),
+common AS (SELECT feed, ANY_VALUE(t) AS t, SUM(y / (v + t)) / SUM(1 / (v + t)) AS g
+  FROM change JOIN spread USING (feed) GROUP BY feed),
+supported AS (SELECT change.*, (exp((t * y + v * g) / (t + v)) - 1) * 100 AS supported_yoy_pct
+  FROM change JOIN common USING (feed))
+SELECT feed, row_number() OVER (PARTITION BY feed ORDER BY round(supported_yoy_pct, 6) DESC, main_cat)::INT AS rank,
+  main_cat, last12_total, prev12_total, yoy_pct, supported_yoy_pct FROM supported"""
+
 CATEGORY_GROWTH_SQL = f"""{_FEED_STATS}
 SELECT feed, main_cat, last12_total, prev12_total, yoy_pct, absolute_change FROM stats"""
 
@@ -407,6 +422,7 @@ _EXACT_SQL = {
     "category_share": CATEGORY_SHARE_SQL,
     "category_volatility": CATEGORY_VOLATILITY_SQL,
     "category_momentum": CATEGORY_MOMENTUM_SQL,
+    "dependable_growth": DEPENDABLE_GROWTH_SQL,
     "top_growth": TOP_GROWTH_SQL,
     "growth_chart": GROWTH_CHART_SQL,
     "top_decline": TOP_DECLINE_SQL,
@@ -450,6 +466,7 @@ ROUNDED_COLUMNS = {
     "category_stats": _STATS_DOUBLES,
     "category_stats_custom_window": _STATS_DOUBLES,
     "category_volatility": ("last12_avg_per_month", "last12_volatility", "volatility_index"),
+    "dependable_growth": ("yoy_pct", "supported_yoy_pct"),
     "end_to_end_trends": _STATS_DOUBLES,
     "feed_summary_table": (
         "total_yoy_pct",
