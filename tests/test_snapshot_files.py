@@ -199,6 +199,7 @@ def test_prefix_sum_equals_a_running_sum(spark):
 ODD_FILES = [
     '[{"a":1}\n{"a":2}]', '[\n{"a":1},\n{"a":2},\n]', '[\n{"a":1},,\n{"a":2}\n]', "[{'a':1}]", '\t[\n{"a":1},\n{"a":2}]', '{"a":1}\r\n{"a":2}\r',
     '[\n{"a":1},\nnull\n]', '[\n{"a":1},\n[1]\n]', '{"a":1} junk', '{"a":1}{"a":2}', '{"a":1,"a":2}', '{"a":1}] junk', "[]", "[\n]", '[\n{"a":1}\n,{"a":2}\n]', '[\n,{"a":1}]', '[{"a":[1,2]}, 3]\n\n', '{"a":"]"}',
+    "[1]\n[2]", "[1][2]", "[1]\n\n ", "[\n1\n]\n]", "[1], [2]", '[{"a":1}]\n{"a":2}', '[\n{\n"a": "}, {"\n}, {\n"a": [{"b":1}, {"b":2}]\n}, {"a":3\n}\n]', '[{"a":1}, {"a":"x\n]', '[{"a":"\\"}, {"},{"b":2}\n,\n{"c":3}]',
 ]
 
 
@@ -219,6 +220,17 @@ def test_odd_files_equal_a_plain_parse(spark):
     assert {ODD_FILES[int(k)]: v for k, v in got.items()} == {c: _plain_layout(c) for c in ODD_FILES}
 
 
+def test_every_element_is_read_on_its_own(spark):
+    objects = [{"id": str(i), "title": "}, {", "versions": [{"version": "v1"}, {"version": "v2"}]} for i in range(300)]
+    indented = "[" + ", ".join(json.dumps(o, indent=1) for o in objects) + "]"
+    for text in (indented, json.dumps(objects)):
+        lines = spark.createDataFrame([("f", n, line) for n, line in enumerate(text.split("\n"), 1)], "file_name string, line_no int, text string")
+        elements = snapshot_files._array_elements(lines).where("record_no IS NOT NULL").collect()
+        assert [json.loads(r.record) for r in sorted(elements, key=lambda r: r.record_no)] == objects
+        # No two elements come from one piece of text, so no row holds more than one.
+        assert all(r.opens for r in elements)
+
+
 def test_fields_of_the_wrong_type_are_null(spark):
     records = [
         '{"paper_id": 7, "id": "x", "categories": ["a.X"], "update_date": 20200101, "versions": [{"created": "2020-01-01"}, 5]}',

@@ -9,11 +9,13 @@ Files arrive as rows ``(file_name, line_no, text)``. No file is ever gathered
 into one row or one task:
 
 * JSON Lines records are single lines, parsed where they lie;
-* array elements are found from the bracket depth at the start of each line,
-  a running sum of per-line depth changes. String literals are removed before
+* lines of array files are first cut where one object ends and another begins, as
+  in ``}, {``, so no two elements share a piece of text;
+* array elements are found from the bracket depth at the start of each piece,
+  a running sum of depth changes. String literals are removed before
   counting, and a line of indented JSON never splits a string, so the count
-  is exact. An element starts on a line at depth 1 and is assembled from its
-  own few lines only.
+  is exact. An element starts on a piece at depth 1 and is assembled from its
+  own few pieces only.
 
 Running sums and record numbers over a file use a nested prefix sum: per
 block of lines, then per block of block totals, then over those, so a file of
@@ -39,6 +41,8 @@ _BLANKS = " \t\r\n"
 
 # A JSON string literal, written so the regex engine never recurses per character.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# What stands up to the end of an object or list that another one follows, or to the end of the line.
+_UP_TO_NEXT_OBJECT = r'(?:[^"}\]]++|' + _STRING_LITERAL + r'|[}\]](?!\s*,?\s*[\[{])|")*+[}\]]?'
 
 
 @dataclass(frozen=True)
@@ -163,14 +167,20 @@ def _json_lines_records(lines: DataFrame) -> DataFrame:
 def _array_elements(lines: DataFrame) -> DataFrame:
     """Elements of array files, numbered in file order.
 
-    Each line's depth change is counted outside string literals; the depth at
-    a line's start is the running sum of earlier changes. A line at depth 1
-    that starts a value opens a new chunk; a chunk's lines are joined, stray
+    Lines are cut between objects and their pieces numbered in file order. Each
+    piece's depth change is counted outside string literals; the depth at
+    its start is the running sum of earlier changes. A piece at depth 1
+    that starts a value opens a new chunk; a chunk's pieces are joined, stray
     brackets and commas at its edges are dropped, and the rest is read as the
-    elements of a JSON array, so several elements on one line (a one-line
-    array) are found too.
+    elements of a JSON array, so several plain values on one line are found too.
     """
     t = F.col("text")
+    cut = F.filter(F.regexp_extract_all(t, F.lit(_UP_TO_NEXT_OBJECT), F.lit(0)), lambda piece: piece != "")
+    cut_lines = lines.select("file_name", "line_no", cut.alias("_cut")).withColumn("_pieces", F.size("_cut"))
+    placed = prefix_sum(cut_lines, ["file_name"], "line_no", "_pieces", "_pieces_before")
+    lines = placed.select("file_name", "_pieces_before", F.posexplode("_cut").alias("_place", "text")).select(
+        "file_name", (F.col("_pieces_before") + F.col("_place")).alias("line_no"), "text"
+    )
     with_delta = lines.withColumn("_delta", _depth_change(t))
     depth = prefix_sum(with_delta, ["file_name"], "line_no", "_delta", "_depth")
     starts = depth.withColumn(
@@ -184,6 +194,7 @@ def _array_elements(lines: DataFrame) -> DataFrame:
         F.min("_depth").alias("_min_depth"),
         F.min("line_no").alias("_first_line"),
         F.min(F.when(~_is_blank(t), F.col("_depth") + F.col("_delta"))).alias("_end_depth"),
+        F.count_if(~_is_blank(t) & (F.col("_depth") == 0)).alias("_roots"),
     )
     joined = F.array_join(F.transform("_lines", lambda x: x.getField("text")), "\n")
     body = F.when(F.col("_chunk") == 0, F.regexp_replace(joined, r"^\s*\[", "")).otherwise(joined)
@@ -193,6 +204,7 @@ def _array_elements(lines: DataFrame) -> DataFrame:
         "_chunk",
         "_first_line",
         "_min_depth",
+        "_roots",
         body.alias("_whole"),
     )
     # One comma may stand before and one after a chunk's elements.
@@ -208,6 +220,7 @@ def _array_elements(lines: DataFrame) -> DataFrame:
         "_before",
         (F.col("_elements").isNull() | (F.col("_min_depth") < 0)).alias("bad_chunk"),
         "_commas",
+        "_roots",
         F.posexplode_outer("_elements").alias("_pos", "record"),
     )
     first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
@@ -217,6 +230,7 @@ def _array_elements(lines: DataFrame) -> DataFrame:
         "record",
         "bad_chunk",
         F.when(first, F.col("_commas")).otherwise(0).alias("commas"),
+        F.when(first, F.col("_roots")).otherwise(0).alias("roots"),
         (F.col("_pos") == 0).alias("opens"),
     )
 
@@ -240,8 +254,8 @@ def scan_snapshot_lines(lines: DataFrame, lenient: bool = False) -> SnapshotScan
         F.bool_or("bad").alias("bad"), F.count(F.lit(1)).alias("records")
     )
     arr_status = arr.groupBy("file_name").agg(
-        # Chunks with elements need one comma between every two of them.
-        (F.bool_or("bad_chunk") | (F.sum("commas") != F.greatest(F.count_if("opens") - 1, F.lit(0)))).alias("bad_chunk"),
+        # Chunks with elements need one comma between every two of them, and nothing may follow the array.
+        (F.bool_or("bad_chunk") | (F.sum("roots") != 1) | (F.sum("commas") != F.greatest(F.count_if("opens") - 1, F.lit(0)))).alias("bad_chunk"),
         F.count("record_no").alias("records"),
     )
     status = (
