@@ -51,5 +51,18 @@ def test_mix_comes_near_targets_and_repeats(spark):
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_likelier_documents_are_taken_more_often(spark):
+    rows = [(i, "w " * (20 if i % 2 else 400), "a") for i in range(6000)]
+    docs = spark.createDataFrame([*rows, *((10_000 + i, "w " * 200, "b") for i in range(3000))], "doc_id long, text string, source string")
+    taken = mixing.mix_sources(docs, weights=(1.0, 1.0), share=0.5).filter("doc_id < 10000").collect()
+    share = taken[0].target / taken[0].source_size
+    often = {size: sum(r.copies for r in taken if r.size == size) / 3000 for size in (20, 400)}
+    # The chances that the method gives: half-way at the usual size of 210 words.
+    lift = {size: size / (size + 210) for size in often}
+    mean = (20 * lift[20] + 400 * lift[400]) / 420
+    assert often == {size: pytest.approx(share + min(share, 1 - share) * (lift[size] - mean), abs=0.03) for size in often}
+    assert often[400] > often[20] + 0.1
+
+
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from trendspark.llm import encoding, packing
 
 TEXTS = [
-    None, "", " ", "a", "Hello, world. It's <|endoftext|> fine.", "two  blanks", "tab\tand\r\nlines \n\n", "\nx\n", " lead and trail ", "é Σας ΣΑΣ É,É.",
+    None, "", " ", "a", "xİ. İ, İ", "Hello, world. It's <|endoftext|> fine.", "two  blanks", "tab\tand\r\nlines \n\n", "\nx\n", " lead and trail ", "é Σας ΣΑΣ É,É.",
     "x1 y2. it's they've 10,000 a.b,c ... ,", "\x1c \x85a　 b", "word, " * 30000, *[f"text {i} " * (i * 13 % 400 + 1) for i in range(300)],
 ]
 

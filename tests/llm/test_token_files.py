@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from trendspark.llm import encoding, token_files
@@ -13,10 +15,12 @@ def test_grammar_round_trip_and_random_access():
     cases = [[], [5], [7] * 1001, rng.integers(0, 9, 20_000), np.concatenate([np.r_[phrase, rng.integers(0, 49408, 9)] for _ in range(2000)])]
     for ids in map(np.array, cases):
         packed = token_files.compress(ids.astype(encoding.ID_TYPE))
-        assert token_files.decode(*packed).tolist() == ids.tolist()
+        assert token_files.decode(packed).tolist() == ids.tolist()
+        pairs = list(zip(packed.symbols.tolist(), packed.symbols.tolist()[1:]))
+        assert max(Counter(pairs).values(), default=0) < 8
         for a, b in ((0, 1), (3, 40), (len(ids) // 2, len(ids))):
-            assert token_files.decode(*packed, a, min(b, len(ids))).tolist() == ids[a:b].tolist()
-    assert len(packed[2]) < len(ids) / 4
+            assert token_files.decode_range(packed, a, min(b, len(ids))).tolist() == ids[a:b].tolist()
+    assert len(packed.symbols) < len(ids) / 4
 
 
 def test_documents_read_back_in_order(spark, scratch):
@@ -26,12 +30,16 @@ def test_documents_read_back_in_order(spark, scratch):
     tokenizer = encoding.read_tokenizer(spark, "word_bpe_49k.json")
     token_files.write_token_files(docs, f"{scratch}/ids", tokenizer, shard_tokens=700)
     encoder = encoding.TextEncoder(tokenizer)
-    start = 0
+    start, whole = 0, b""
     for r in token_files.read_documents(spark, f"{scratch}/ids").orderBy("doc_id").collect():
         ids = encoder.encode(texts.pop(r.doc_id)) + b"\1\0\0\0"
         assert (r.start, r.n_tokens, bytes(r.ids)) == (start, len(ids) // 4, ids)
         start += r.n_tokens
+        whole += ids
     assert not texts
+    for a, b in ((0, 5), (690, 2900), (start - 3, start), (start, start + 9)):
+        rows = token_files.read_range(spark, f"{scratch}/ids", a, b).orderBy("start").collect()
+        assert b"".join(r.ids for r in rows) == whole[4 * a : 4 * b]
 
 
 def test_empty_table(spark, scratch):

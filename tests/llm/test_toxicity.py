@@ -45,6 +45,42 @@ def test_misspelt_terms_count_and_quoted_ones_count_less(tables):
     assert model.score(f"{filler} grobblewit snarkmuck") > model.score(f'{filler} "grobblewit snarkmuck"') > plain
 
 
+def test_a_stray_quotation_mark_quotes_nothing(tables):
+    model = toxicity.fit_toxicity(*tables)
+    filler = " ".join(PLAIN * 2)
+    abuse = f"{filler} grobblewit snarkmuck {filler}"
+    for mark in '"“»':
+        assert model.score(mark + abuse) == model.score(abuse) == model.score(abuse + mark)
+    assert toxicity.quoted_words([1, 3, 50, 95, 97], 99) == [1 <= i < 3 or 95 <= i < 97 for i in range(99)]
+
+
+def _least_edits(stem, word):
+    """Edits between a stem and the likest beginning of a word, by the plain table of distances."""
+    row = list(range(len(word) + 1))
+    for i, x in enumerate(stem, 1):
+        last, row = row, [i]
+        for j, y in enumerate(word, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return min(row)
+
+
+def test_hits_equal_plain_edit_distance():
+    rng = random.Random(9)
+    model, met = toxicity.ToxicityModel(tuple(INSULTS)), 0
+    for _ in range(3000):
+        letters = list(rng.choice(INSULTS))
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randrange(2)] = rng.choice(["", "x", "e"])
+        word = "".join(letters) + rng.choice(["", "s", "ish"])
+        hits = model.hits(word)[1]
+        # The first letter must be right.
+        least = min(_least_edits(s[1:], word[1:]) if word[0] == s[0] else 9 for s in INSULTS)
+        assert [h[1] for h in hits] == [least] * (least <= 1), (word, least, hits)
+        met += bool(hits)
+    assert 1000 < met < 3000
+
+
 def test_odd_texts_get_a_score_and_stay(spark, tables):
     texts = [None, "", " \n", "123", "ß́ \U0001f600", " ".join(PLAIN * 5000)]
     odd = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, score string")

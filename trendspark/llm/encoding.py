@@ -58,8 +58,8 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _PIECES_KEPT:
             self.clear()
-        # A comma or full stop after letters is a token of its own.
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha():
+        # A comma or full stop after letters is a token of its own, unless lower case turns the last letter into a letter and a mark.
+        if piece[-1:] in (".", ",") and piece[:-1].isalpha() and piece[:-1].lower().isalpha():
             ids = self[piece[:-1]] + self.marks[piece[-1]]
         elif piece.isalpha() and max(piece) < "\u0100":
             # A Latin word is one unit, so the vocabulary's model can be asked directly.

@@ -8,7 +8,6 @@ their own, so it can attend to what separates these two.
 from __future__ import annotations
 
 import itertools
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,11 +26,14 @@ FAMILIES = {
     "slavic": ("ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr", "sl"),
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
-_LETTER = re.compile(r"[^\W\d_]").search
 _NO_LETTERS = bytes(b if chr(b).isalpha() and b < 128 or b > 127 else 32 for b in range(256))
 BUCKETS = 4096
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def letter_groups(text: str) -> np.ndarray:
     """Square roots of the counts of two and three neighbouring bytes, hashed, at length 1."""
     codes = np.frombuffer(b" " + text.lower().encode().translate(_NO_LETTERS) + b" ", np.uint8).astype(np.uint32)
@@ -68,7 +70,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how sure it is, 0 to 1; ``UNKNOWN`` and 0 without a letter."""
-        if not text or not self.families or not _LETTER(text):
+        if not text or not self.families or not has_letter(text):
             return UNKNOWN, 0.0
         row = np.r_[letter_groups(text), 1]
         margins = self.by_family @ row
@@ -85,14 +87,14 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     """Learn from at most ``per_language`` documents of each language, none of them held out.
 
-    Reads ``doc_id``, ``text`` and ``lang``. Equal texts count once; null languages and texts without letters are left out.
+    Reads ``doc_id``, ``text`` and ``lang``. Equal texts count once, for their first language; null languages and texts without letters are left out.
     """
     known = docs.select("doc_id", "lang").filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = labelled_sample(known, "doc_id", "lang", per_language).select(F.col("doc_id").alias("of"))
     # The sample is bounded, so it may be sent to every task.
     texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).filter(F.col("text").isNotNull())
-    rows = texts.select("text", "lang").dropDuplicates(["text"]).toPandas().sort_values("text")
-    rows = rows[[bool(_LETTER(t)) for t in rows["text"]]]
+    rows = texts.groupBy("text").agg(F.min("lang").alias("lang")).toPandas().sort_values("text")
+    rows = rows[[has_letter(t) for t in rows["text"]]]
     if rows.empty:
         return LanguageModel((), np.empty((0, BUCKETS + 1)), {})
     return LanguageModel.fit(rows["text"].tolist(), rows["lang"].tolist())

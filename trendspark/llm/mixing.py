@@ -4,8 +4,8 @@ Each source gets a share of the mix by its weight, but never more than a fixed
 number of its own sizes; what it can't take goes to the others. A source's
 documents are then taken as often as its share holds it whole, and the rest is a Pareto
 sample: documents ranked by random odds divided by the odds of their inclusion,
-taken from the top until the rest is filled.
-All documents of a source have the same chance, so within it the order is plainly random.
+taken from the top until the rest is filled. Longer documents are likelier to be included, as they
+teach more about long contexts; a source's chances still add up to what it has left to give.
 """
 
 from __future__ import annotations
@@ -53,6 +53,15 @@ def pareto_rank(chance: Column, key: Column, seed: int) -> Column:
     return odds / (1 + odds)
 
 
+def inclusion_chance(size: Column, usual: Column, share: Column, usual_lift: Column) -> Column:
+    """A document's chance: its source's ``share``, more for long documents and less for short ones.
+
+    The lift goes from 0 for no words to 1 for very many, by half at the ``usual`` size. ``usual_lift`` is the source's mean
+    over all its words, so that sizes times chances add up to ``share`` of the source. Chances lie between 0 and 1.
+    """
+    return share + F.least(share, 1 - share) * (size / (size + usual) - usual_lift)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5, max_times: float = 2.0, seed: int = 17) -> DataFrame:
     """Say how often the mix takes each document.
 
@@ -62,14 +71,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     doc_id and ``seed`` alone, so reruns agree and repeated rows fare alike.
     """
     sized = materialize(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(F.nullif("size", F.lit(0))).alias("usual"))
     times = F.col("target") / F.greatest("source_size", F.lit(1))
-    targets = materialize(source_targets(sizes, weights, share, max_times).withColumn("whole", F.floor(times)).withColumn("chance", times - F.floor(times)))
+    targets = materialize(source_targets(sizes, weights, share, max_times).withColumn("whole", F.floor(times)).withColumn("share", times - F.floor(times)))
     of = targets.withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
 
-    ranked = sized.join(of.filter("chance > 0").select("of", "chance", (F.col("chance") * F.col("source_size")).alias("room")), same).filter("size > 0")
-    ranked = ranked.select("doc_id", "source", "size", "room", pareto_rank(F.col("chance"), F.col("doc_id"), seed).alias("rank"))
+    lift = F.sum(F.col("size") * F.col("size") / (F.col("size") + F.col("usual"))) / F.sum("size")
+    usual = sized.filter("size > 0").join(of.select("of", "usual"), same).groupBy(F.col("of").alias("lifted")).agg(lift.alias("usual_lift"))
+    sampled = of.filter("share > 0").join(usual, F.col("of").eqNullSafe(F.col("lifted")))
+    sampled = sampled.select("of", "usual", "share", "usual_lift", (F.col("share") * F.col("source_size")).alias("room"))
+    ranked = sized.filter("size > 0").join(sampled, same)
+    chance = inclusion_chance(F.col("size"), F.col("usual"), F.col("share"), F.col("usual_lift"))
+    ranked = ranked.select("doc_id", "source", "size", "room", pareto_rank(chance, F.col("doc_id"), seed).alias("rank"))
     chosen = None
     for _ in range(1 + _FILLS):
         fitting = running_total(ranked.filter("size <= room"), ["source"], F.floor(F.col("rank") * _BLOCKS), ["rank", "doc_id"], "size", "before")

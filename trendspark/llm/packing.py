@@ -117,10 +117,10 @@ def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     places of their own. An empty table stays empty.
     """
     size = length // STEP
-    pieces = materialize(pieces.withColumn("step", F.ceil(F.col("length") / STEP).cast("int") - 1).withColumn("one", F.lit(1)))
+    pieces = materialize(pieces.withColumn("_step", F.ceil(F.col("length") / STEP).cast("int") - 1).withColumn("_one", F.lit(1)))
     counts = np.zeros(size, np.int64)
-    for row in pieces.groupBy("step").count().collect():  # one row per planned length
-        counts[row["step"]] = row["count"]
+    for row in pieces.groupBy("_step").count().collect():  # one row per planned length
+        counts[row["_step"]] = row["count"]
     patterns, times = plan_patterns(counts)
     starts = np.r_[0, np.cumsum(times)]
     places = np.cumsum(patterns * times[:, None], axis=0)
@@ -136,7 +136,7 @@ def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
         return pd.Series(out)
 
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_PARTS))
-    ranked = running_total(pieces, ["step"], part, ["doc_id", "start"], "one", "rank")
+    ranked = running_total(pieces, ["_step"], part, ["doc_id", "start"], "_one", "_rank")
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranked.withColumn("sequence_id", sequence("step", "rank")).drop("step", "one", "rank")
+    placed = ranked.withColumn("sequence_id", sequence("_step", "_rank")).drop("_step", "_one", "_rank")
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))

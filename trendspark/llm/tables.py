@@ -23,13 +23,18 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(df: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of the key, so reruns agree.
+    """At most ``per_label`` rows of each label, those whose keys have the least hashes, so reruns agree.
 
-    Spark applies the rank limit before the shuffle, so a label that most
-    rows carry sends no more than the limit from each task.
+    Labels are counted first. From the counts follows below which hash some more than the limit
+    lie, and only those are ranked: a few rows, however many there are of a label. A sample of a common
+    label may miss the limit by chance, about once in a million runs.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return df.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_label).drop("_rank")
+    hashes = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / float(1 << 52)
+    some_more = float(per_label + 5 * per_label**0.5 + 20)
+    below = df.groupBy(F.col(label).alias("_label")).agg((some_more / F.count("*")).alias("_below"))
+    few = df.withColumn("_hash", hashes).join(below, F.col(label) == F.col("_label")).filter("_hash < _below")
+    order = Window.partitionBy(label).orderBy("_hash", key)
+    return few.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_label).select(*df.columns)
 
 
 def running_total(df: DataFrame, keys: list[str], block: Column, order: list[str], value: str, name: str) -> DataFrame:

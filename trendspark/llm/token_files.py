@@ -9,6 +9,7 @@ Shards are rows of a Parquet table, written and committed by Spark.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,49 +19,56 @@ from pyspark.sql import functions as F
 from trendspark.llm.encoding import END_ID, ID_TYPE, text_encoder
 
 SHARD_TOKENS = 1 << 20
-_ROUNDS = 5
-# Pairs replaced in a round, and how often one must be seen in the ids looked at.
-_PAIRS, _LEAST_SEEN = 1 << 13, 8
-# Pairs are counted in every eighth stretch of this length; what is replaced doesn't change the ids read back.
-_STRETCH, _EVERY = 4096, 8
-_SLOTS = 1 << 18
-_SCHEMA = "part long, shard long, n_ids long, doc_ids array<long>, n_tokens array<long>, base long, rules binary, symbols binary"
+# Pairs are replaced until none is seen so often in a shard; so many different ones in a round.
+_LEAST_SEEN, _PAIRS = 8, 1 << 14
+_SLOTS = 1 << 20
+_SCHEMA = "part long, shard long, n_ids long, doc_ids array<long>, n_tokens array<long>, base long, rules binary, lengths binary, symbols binary"
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * np.int64(-7046029254386353131)) >> 40) & (_SLOTS - 1)
 
 
-def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """The first new symbol, the pair of symbols that each new one stands for, and the compressed symbols."""
+@dataclass(frozen=True)
+class Grammar:
+    """Compressed ids: symbols below ``base`` are ids; each other stands for the pair of symbols in its row of
+    ``rules`` and for as many ids as ``lengths`` says."""
+
+    base: int
+    rules: np.ndarray
+    lengths: np.ndarray
+    symbols: np.ndarray
+
+
+def compress(ids: np.ndarray) -> Grammar:
+    """Replace frequent pairs of neighbouring symbols by new symbols, again and again, until no pair is frequent."""
     symbols = ids.astype(np.int64)
-    base = next_symbol = int(symbols.max(initial=0)) + 1
-    rules = []
-    for _ in range(_ROUNDS):
-        if len(symbols) < 2:
-            break
+    base = int(symbols.max(initial=0)) + 1
+    rules, lengths = np.empty((0, 2), np.int64), np.ones(base, np.int64)
+    while len(symbols) > 1:
         pairs = symbols[:-1] << 32 | symbols[1:]
-        seen = pairs[np.arange(len(pairs)) // _STRETCH % _EVERY == 0]
-        found, counts = np.unique(seen, return_counts=True)
-        found = found[counts >= _LEAST_SEEN][np.argsort(-counts[counts >= _LEAST_SEEN], kind="stable")][:_PAIRS]
+        slots = _slots(pairs)
+        # Pairs are counted by slot first, so only those that may be frequent are told apart.
+        often = np.bincount(slots, minlength=_SLOTS)[slots] >= _LEAST_SEEN
+        found, counts = np.unique(pairs[often], return_counts=True)
+        found, counts = found[counts >= _LEAST_SEEN], counts[counts >= _LEAST_SEEN]
+        found = found[np.argsort(-counts, kind="stable")][:_PAIRS]
         # A pair that shares its slot with a more frequent one waits for another round.
         found = found[np.sort(np.unique(_slots(found), return_index=True)[1])]
         if not len(found):
             break
         table, symbol = np.full(_SLOTS, -1), np.zeros(_SLOTS, np.int64)
-        slots = _slots(found)
-        table[slots], symbol[slots] = found, next_symbol + np.arange(len(found))
-        slots = _slots(pairs)
+        table[_slots(found)], symbol[_slots(found)] = found, len(lengths) + np.arange(len(found))
         hit = np.flatnonzero(table[slots] == pairs)
         # Of overlapping hits every second one counts, from the left.
         first = np.r_[True, np.diff(hit) > 1]
-        run_start = hit[np.maximum.accumulate(np.where(first, np.arange(len(hit)), 0))] if len(hit) else hit
+        run_start = hit[np.maximum.accumulate(np.where(first, np.arange(len(hit)), 0))]
         hit = hit[(hit - run_start) % 2 == 0]
         symbols[hit] = symbol[slots[hit]]
         symbols = np.delete(symbols, hit + 1)
-        rules.append(np.stack([found >> 32, found & 0xFFFFFFFF], axis=1))
-        next_symbol += len(found)
-    return base, np.concatenate(rules) if rules else np.empty((0, 2), np.int64), symbols
+        new = np.stack([found >> 32, found & 0xFFFFFFFF], axis=1)
+        rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, lengths[new].sum(axis=1)])
+    return Grammar(base, rules, lengths[base:], symbols)
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -69,28 +77,34 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
-def expansions(base: int, rules: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of every symbol in one array, with each symbol's start there and length."""
-    starts, lengths, flat = np.arange(base), np.ones(base, np.int64), np.arange(base)
-    while len(lengths) < base + len(rules):
-        known = rules[len(lengths) - base :]
-        known = known[: np.argmax(known.max(axis=1) >= len(lengths)) or len(known)] if len(known) else known
-        more = _gather(flat, starts[known.ravel()], lengths[known.ravel()])
-        length = lengths[known].sum(axis=1)
-        starts = np.concatenate([starts, len(flat) + np.cumsum(length) - length])
-        lengths, flat = np.concatenate([lengths, length]), np.concatenate([flat, more])
-    return flat, starts, lengths
-
-
-def decode(base: int, rules: np.ndarray, symbols: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """Ids ``start`` to ``stop`` of a compressed shard; only symbols that reach into the range are expanded."""
-    flat, starts, lengths = expansions(base, rules)
+def decode(grammar: Grammar) -> np.ndarray:
+    """All ids. Every symbol is expanded once, after those that it stands for."""
+    base, rules = grammar.base, grammar.rules
+    lengths = np.concatenate([np.ones(base, np.int64), grammar.lengths])
+    starts = np.cumsum(lengths) - lengths
+    flat, known = np.arange(base), base
+    while known < len(lengths):
+        ahead = rules[known - base :]
+        ready = int(np.argmax(ahead.max(axis=1) >= known)) or len(ahead)
+        pairs = ahead[:ready].ravel()
+        flat, known = np.concatenate([flat, _gather(flat, starts[pairs], lengths[pairs])]), known + ready
+    return _gather(flat, starts[grammar.symbols], lengths[grammar.symbols])
+
+
+def decode_range(grammar: Grammar, start: int, stop: int) -> np.ndarray:
+    """Ids ``start`` to ``stop``; only symbols that reach into the range are expanded."""
+    base, symbols = grammar.base, grammar.symbols
+    lengths = np.concatenate([np.ones(base, np.int64), grammar.lengths])
     ends = np.cumsum(lengths[symbols])
-    stop = (int(ends[-1]) if len(ends) else 0) if stop is None else stop
     first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop) + 1
-    part = symbols[first:last]
     skipped = int(ends[first - 1]) if first else 0
-    return _gather(flat, starts[part], lengths[part])[start - skipped : stop - skipped]
+    part = symbols[first:last]
+    while (new := part >= base).any():
+        at = np.cumsum(1 + new) - 1
+        pairs = grammar.rules[part[new] - base]
+        part = np.repeat(part, 1 + new)
+        part[at[new] - 1], part[at[new]] = pairs[:, 0], pairs[:, 1]
+    return part[start - skipped : stop - skipped]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -102,9 +116,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, shard_tokens:
     end = np.array([END_ID], ID_TYPE).tobytes()
 
     def shard(number: int, held: list[tuple[int, bytes]], part: int) -> dict:
-        base, rules, symbols = compress(np.frombuffer(b"".join(ids for _, ids in held), ID_TYPE))
+        packed = compress(np.frombuffer(b"".join(ids for _, ids in held), ID_TYPE))
         sizes = [len(ids) // ID_TYPE.itemsize for _, ids in held]
-        return {"part": part, "shard": number, "n_ids": sum(sizes), "doc_ids": [d for d, _ in held], "n_tokens": sizes, "base": base, "rules": rules.astype(ID_TYPE).tobytes(), "symbols": symbols.astype(ID_TYPE).tobytes()}
+        return {"part": part, "shard": number, "n_ids": sum(sizes), "doc_ids": [d for d, _ in held], "n_tokens": sizes, "base": packed.base} | {
+            name: getattr(packed, name).astype(ID_TYPE).tobytes() for name in ("rules", "lengths", "symbols")
+        }
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, held, size, number = text_encoder(tokenizer), [], 0, 0
@@ -123,8 +139,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, shard_tokens:
     ordered.select("doc_id", "text", F.spark_partition_id().cast("long").alias("part")).mapInPandas(encode, _SCHEMA).write.parquet(path)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Decode token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``, binary."""
+def _grammar(row: tuple) -> Grammar:
+    rules, lengths, symbols = (np.frombuffer(x, ID_TYPE).astype(np.int64) for x in (row.rules, row.lengths, row.symbols))
+    return Grammar(row.base, rules.reshape(-1, 2), lengths, symbols)
+
+
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards of token files, each with its ``start``: the ids of all shards before it."""
     shards = spark.read.schema(_SCHEMA).parquet(path)
     # Range partitions are summed first, then the shards within each.
     parts = shards.groupBy(F.col("part").alias("of")).agg(F.sum("n_ids").alias("n"))
@@ -132,18 +153,38 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("of", before("n", Window.orderBy("of")).alias("part_start"))
     within = shards.select(F.col("part").alias("of"), F.col("shard").alias("number"), before("n_ids", Window.partitionBy("part").orderBy("shard")).alias("shard_start"))
     starts = within.join(parts, "of").select("of", "number", (F.col("part_start") + F.col("shard_start")).alias("start"))
+    return shards.join(starts, (F.col("part") == F.col("of")) & (F.col("shard") == F.col("number")))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Decode token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``, binary."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                rules = np.frombuffer(row.rules, ID_TYPE).astype(np.int64).reshape(-1, 2)
-                ids = decode(row.base, rules, np.frombuffer(row.symbols, ID_TYPE)).astype(ID_TYPE)
+                ids = decode(_grammar(row)).astype(ID_TYPE)
                 ends = np.cumsum(row.n_tokens)
                 yield pd.DataFrame({
                     "doc_id": row.doc_ids, "start": row.start + ends - row.n_tokens, "n_tokens": row.n_tokens,
                     "ids": [ids[a:b].tobytes() for a, b in zip(ends - row.n_tokens, ends)],
                 })
 
-    joined = shards.join(starts, (F.col("part") == F.col("of")) & (F.col("shard") == F.col("number")))
-    columns = joined.select("doc_ids", "n_tokens", "base", "rules", "symbols", "start")
+    columns = _shards(spark, path).select("doc_ids", "n_tokens", "base", "rules", "lengths", "symbols", "start")
     return columns.mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """Ids ``start`` to ``stop`` of the whole corpus, a row for each shard that holds some: ``start`` and ``ids``, binary.
+
+    Other shards are not read, and of these only the symbols that reach into the range are expanded.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                first, last = max(start - row.start, 0), min(stop - row.start, row.n_ids)
+                ids = decode_range(_grammar(row), first, last).astype(ID_TYPE)
+                yield pd.DataFrame({"start": [row.start + first], "ids": [ids.tobytes()]})
+
+    reached = _shards(spark, path).filter((F.col("start") < stop) & (F.col("start") + F.col("n_ids") > start))
+    return reached.select("n_ids", "base", "rules", "lengths", "symbols", "start").mapInPandas(read, "start long, ids binary")

@@ -32,6 +32,8 @@ _WORDS_KEPT = 300_000
 # Words of a context window, and the share of its weight that a quoted hit keeps.
 WINDOW = 40
 QUOTED = 0.3
+# The longest quotation that is taken for one.
+QUOTED_WORDS = 40
 
 
 class _Automaton:
@@ -134,6 +136,21 @@ def _choose_stems(texts: list[str], toxic: np.ndarray) -> list[str]:
     return chosen
 
 
+def quoted_words(marks: list[int], n_words: int) -> list[bool]:
+    """Which words are quoted, from the places of the words before which quotation marks stand.
+
+    A mark opens a quotation only if the next one closes it within ``QUOTED_WORDS`` words, so a stray mark quotes nothing.
+    """
+    quoted, opened = [False] * n_words, None
+    for mark in marks:
+        if opened is None or mark - opened > QUOTED_WORDS:
+            opened = mark
+        else:
+            quoted[opened:mark] = [True] * (mark - opened)
+            opened = None
+    return quoted
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Stems, their weights (exact and misspelt), and the weights of the document's features."""
@@ -148,15 +165,14 @@ class ToxicityModel:
         found = list(map(of.__getitem__, words))
         if not any(found):
             return len(words), []
-        out, place, quoted = [], 0, False
+        marks, place = [], 0
         for token in _WORDS_AND_QUOTES(text.lower()):
             if token in _QUOTES:
-                quoted = not quoted
-                continue
-            if found[place]:
-                out.append((place, *found[place], quoted))
-            place += 1
-        return len(words), out
+                marks.append(place)
+            else:
+                place += 1
+        quoted = quoted_words(marks, len(words))
+        return len(words), [(place, *hit, quoted[place]) for place, hit in enumerate(found) if hit]
 
     def features(self, text: str | None) -> list[float]:
         """Total and strongest window of hit weights against the text's length, in logarithms."""
@@ -196,14 +212,14 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 900) -> ToxicityModel:
     """Learn from at most ``per_label`` toxic and as many other documents, none of them held out.
 
-    Reads ``doc_id`` and ``text`` of ``docs``, ``doc_id`` and ``toxic`` of ``labels``. Equal texts count once. Without
+    Reads ``doc_id`` and ``text`` of ``docs``, ``doc_id`` and ``toxic`` of ``labels``. Equal texts count once, as toxic if any is. Without
     documents of both labels every score is the share of toxic ones.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
     chosen = labelled_sample(known, "doc_id", "toxic", per_label).withColumnRenamed("doc_id", "of")
     # The sample is bounded, so it may be sent to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).filter("text is not null")
-    rows = texts.select("text", "toxic").dropDuplicates(["text"]).toPandas().sort_values("text")
+    rows = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).toPandas().sort_values("text")
     toxic, other = known.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     return ToxicityModel.fit(rows["text"].tolist(), rows["toxic"].to_numpy().astype(int), (toxic + 0.5) / (other + 0.5))
 
