@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendspark.llm.encoding import END_ID, ID_TYPE, text_encoder
 from trendspark.llm.tables import running_total
-from trendspark.workspace import materialize
+from trendspark.workspace import materialize, new_path
 
 # Lengths are planned in steps of so many tokens.
 STEP = 8
@@ -140,3 +140,16 @@ def pack_pieces(pieces: DataFrame, length: int = 2048) -> DataFrame:
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start").rowsBetween(Window.unboundedPreceding, -1)
     placed = ranked.withColumn("sequence_id", sequence("_step", "_rank")).drop("_step", "_one", "_rank")
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048) -> DataFrame:
+    """Pack whole documents: the pieces of ``token_pieces`` with their ``ids``, and the places that ``pack_pieces`` gives them.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``. Places are found without the ids, which
+    join them once, at the end.
+    """
+    path = new_path(docs.sparkSession, "pieces")
+    # The numbers are read back from the written table, so they stay as they are.
+    token_pieces(docs, tokenizer, length).withColumn("piece", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
+    return pack_pieces(pieces.drop("ids"), length).join(pieces.select("piece", "ids"), "piece").drop("piece")
