@@ -8,7 +8,6 @@ Each stage is written to the shared folder and read again, so a lost executor co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendspark.llm import mixing, packing, passages, simhash, toxicity
 from trendspark.llm.encoding import read_tokenizer
@@ -36,9 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each piece of each document in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, read_tokenizer(spark, "byte_bpe_50k.json"))
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """The token ids of each piece of each document, and its place in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, read_tokenizer(spark, "byte_bpe_50k.json"), length=2048)
 
 
 STAGES = [
