@@ -13,12 +13,6 @@ def _prose(seed, sentences):
     return "".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(3, 12))) + rng.choice(ends) for _ in range(sentences))
 
 
-def test_lines_join_to_the_text():
-    for text in ["", "a", "\n", "a.\n\nb. c.d e!!! f?\n", " . .", "3.14 x.", "no end", "!!a!! b!!\n"]:
-        assert "".join(passages.split_lines(text)) == text
-    assert passages.split_lines("One. Two.\nThree") == ["One. ", "Two.\n", "Three"]
-
-
 def test_later_repeats_go_and_the_first_stays(spark):
     shared = _prose(1, 12)
     own = {i: _prose(100 + i, 10) for i in range(40)}
@@ -30,11 +24,9 @@ def test_later_repeats_go_and_the_first_stays(spark):
     assert out.columns == docs.columns
     left = {r.doc_id: r.text for r in out.collect()}
     assert left.keys() == texts.keys()
-    inner = passages.split_lines(shared)[1:]
-    assert all(line in left[0] for line in inner)
+    assert left[0] == texts[0]
     for i in range(1, 20):
-        assert not any(line in left[i] for line in inner)
-        assert left[i].startswith(own[i])
+        assert left[i].split() == (own[i] + own[i][::-1]).split()
     assert all(left[i] == texts[i] for i in (*range(20, 30), 32, 33, 34, 35))
     assert left[30] == ""
     assert left[31] == ""
@@ -66,12 +58,40 @@ def test_passage_of_sentences_that_are_common_alone(spark):
         assert len(left[i].split()) == (18 if i % 6 == 5 else len(text.split()))
 
 
-def test_fifty_shared_words_in_one_long_sentence_are_found(spark):
+def _plainly(texts, count):
+    """Each text's words outside all runs of ``count`` words that an earlier text, or an earlier place, holds."""
+    seen, out = set(), []
+    for text in texts:
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - count + 1):
+            run = tuple(words[i : i + count])
+            if run in seen:
+                gone.update(range(i, i + count))
+            seen.add(run)
+        out.append([word for i, word in enumerate(words) if i not in gone])
+    return out
+
+
+def test_equals_a_search_of_all_runs_of_words(spark):
     rng = random.Random(8)
+    shared = [_words(rng, rng.randrange(40, 90)) for _ in range(60)]
+    shared += [" ".join(_prose(rng.random(), 12).split()[rng.randrange(5) :]) for _ in range(60)]
     texts = []
-    for _ in range(200):
-        shared = _words(rng, 50)
-        texts += [f"{_words(rng, rng.randrange(1, 60))} {shared} {_words(rng, rng.randrange(1, 60))}" for _ in range(2)]
-    left = [r.text for r in passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
-    assert left[::2] == texts[::2]
-    assert all(30 <= len(text.split()) - len(kept.split()) <= 50 for text, kept in zip(texts[1::2], left[1::2]))
+    for _ in range(300):
+        parts = []
+        for passage in rng.choices(shared, k=rng.randrange(4)):
+            parts += [_words(rng, rng.randrange(1, 60)), rng.choice([" ", ". ", "\n"]), passage, rng.choice([" ", "\n\n"])]
+        texts.append("".join([*parts, _words(rng, rng.randrange(1, 60))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    left = [r.text.split() for r in passages.remove_repeats(docs).orderBy("doc_id").collect()]
+    assert left == _plainly(texts, 40)
+    assert sum(map(len, left)) < sum(len(text.split()) for text in texts) * 0.8
+
+
+def test_rows_without_an_id_and_repeated_ids_stay(spark):
+    text = _prose(9, 12)
+    rows = [(None, text, "a"), (None, text, "b"), (4, text, "c"), (4, text, "d"), (5, text, "e"), (6, None, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, earlier string")
+    left = {r.earlier: r.text for r in passages.remove_repeats(docs).collect()}
+    assert left == {"a": text, "b": text, "c": text, "d": text, "e": "", "f": None}
