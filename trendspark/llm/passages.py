@@ -80,7 +80,9 @@ def fingerprints(text: bytes, run_words: int, shared_words: int) -> tuple[np.nda
     while reach < stretch:
         step = min(reach, stretch - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    chosen = np.unique(least & np.uint64((1 << _PLACE_BITS) - 1)).view(np.int64)
+    # From one stretch to the next, the least hash stays or moves on.
+    least = (least & np.uint64((1 << _PLACE_BITS) - 1)).view(np.int64)
+    chosen = least[np.diff(least, prepend=-1) > 0]
     return hashes[chosen].view(np.int64), chosen, starts
 
 
@@ -106,8 +108,9 @@ def repeated_prints(docs: DataFrame, run_words: int, shared_words: int) -> DataF
             ids, found = batch["doc_id"].cast(pa.int64()).to_numpy(zero_copy_only=False), []
             for text in batch["text"]:
                 prints, places, _ = fingerprints((text.as_py() or "").encode(), run_words, shared_words)
-                _, which, counts = np.unique(prints, return_inverse=True, return_counts=True)
-                found.append((prints, places.astype(np.int32), counts[which] > 1))
+                ordered = np.sort(prints)
+                twice = ordered[1:][ordered[1:] == ordered[:-1]]
+                found.append((prints, places.astype(np.int32), np.isin(prints, twice) if len(twice) else np.zeros(len(prints), bool)))
             if found:
                 ids = np.repeat(ids, [len(prints) for prints, *_ in found])
                 yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(np.concatenate(part)) for part in zip(*found))], ["doc_id", "print", "place", "again"])
@@ -173,7 +176,10 @@ def _without(text: str, earlier: list[dict], run_words: int, shared_words: int)
     seen, cuts = {}, []
     for print_, place in zip(prints.tolist(), places.tolist()):
         if print_ in known:
-            before, after = ((known[print_][side] or "").encode().split() for side in ("before", "after"))
+            if known[print_]["before"] is None:
+                cuts.append((place, place + run_words))
+                continue
+            before, after = (known[print_][side].encode().split() for side in ("before", "after"))
         elif print_ in seen:
             before, after = _around(words, seen[print_], run_words, shared_words - run_words)
         else:
@@ -199,20 +205,20 @@ def remove_repeats(docs: DataFrame, run_words: int = 30, shared_words: int = 40)
     only repeats others becomes empty; null stays null. Rows that share a ``doc_id`` count as one document, and
     rows without one stay as they are.
     """
-    spark, path = docs.sparkSession, new_path(docs.sparkSession, "repeats")
-    repeated_prints(docs, run_words, shared_words).write.parquet(path)
-    held = spark.read.parquet(path)
     # Matches that touch form one run; only where a run ends may more words agree.
-    order = Window.partitionBy("doc_id").orderBy("place", "print")
+    order = Window.partitionBy("doc_id", "later").orderBy("place", "print")
     gap = lambda near, far: F.coalesce(far - near > run_words, F.lit(True))
     edge = gap(F.lag("place").over(order), F.col("place")) | gap(F.col("place"), F.lead("place").over(order))
-    later = held.filter("doc_id > first").withColumn("edge", edge)
+    path = new_path(docs.sparkSession, "repeats")
+    repeated_prints(docs, run_words, shared_words).withColumn("later", F.expr("doc_id > first")).withColumn("edge", edge).write.parquet(path)
+    held = docs.sparkSession.read.parquet(path)
+    later = held.filter("later")
     whole = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"))
     around = _surroundings(whole, later.filter("edge"), run_words, shared_words)
     ends = later.filter("edge").join(around, ["print", "salt"], "left").select("doc_id", "print", "before", "after")
     inner = later.filter("not edge").select("doc_id", "print", F.lit(None).cast("string").alias("before"), F.lit(None).cast("string").alias("after"))
     # Documents that repeat only themselves have an empty list.
-    itself = held.filter("doc_id = first").select("doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in ends.dtypes[1:]])
+    itself = held.filter("not later").select("doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in ends.dtypes[1:]]).distinct()
     match = F.when(F.col("print").isNotNull(), F.struct("print", "before", "after"))
     repeats = ends.union(inner).union(itself).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(match).alias("earlier"))
 
