@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark.functions.categories import archive_of
-from trendspark.operators import breaks, ingest, rankings, report, series, stats, summary, topics
+from trendspark.operators import breaks, forecast, ingest, rankings, report, series, stats, summary, topics
 from trendspark.operators.merge import merge_snapshot
 from trendspark.operators.segments import month_cells
 from trendspark.plans import jobs
@@ -403,6 +403,12 @@ def trend_breaks(spark: SparkSession, tables: str) -> DataFrame:
     return breaks.trend_breaks(_feed_cells(spark, tables), FEED)
 
 
+@named_report
+def category_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected monthly counts per feed and category for the coming year, and how last year's would have done."""
+    return forecast.category_forecast(_feed_cells(spark, tables), FEED)
+
+
 @named_report
 def dependable_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Categories per feed by the growth that their size supports."""
