@@ -23,6 +23,15 @@ def test_grammar_round_trip_and_random_access():
     assert len(packed.symbols) < len(ids) / 4
 
 
+def test_marks_after_known_letters_need_no_tokenizer(spark, monkeypatch):
+    encoder = encoding.TextEncoder(encoding.read_tokenizer(spark, "word_bpe_49k.json"))
+    text = "word### Word,!! caf\u00e9$$$ WORD.%%%"
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.encode("word caf\u00e9 ### ,!! $$$ .%%%")
+    monkeypatch.setattr(encoding._Pieces, "ids", None)
+    assert np.frombuffer(encoder.encode(text), encoding.ID_TYPE).tolist() == expected
+
+
 def test_documents_read_back_in_order(spark, scratch):
     # Made-up texts, some null, empty, equal or longer than a shard.
     texts = {i * 3: [None, "", "same words here", f"number {i} " * (i % 50), "long " * 9000 * (i == 4)][i % 5] for i in range(150)}

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import cache
+from struct import pack
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -18,6 +20,8 @@ from tokenizers import Tokenizer
 # Ids are unsigned 32-bit numbers, least byte first.
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
+# An apostrophe may begin a token with letters.
+_MARKS = string.punctuation.replace("'", "")
 _BLANK_RUN = re.compile(r"\s\s").search
 # Pieces kept in each Python worker, about 200 bytes each.
 _PIECES_KEPT = 500_000
@@ -49,25 +53,30 @@ BYTE_LETTERS = _byte_letters()
 
 
 class _Pieces(dict):
-    """Ids of pieces, found when first asked for. ``lead`` is what stands before each."""
+    """Ids of pieces, found when first asked for. ``lead`` is what stands before each; ``marks`` has pieces without one."""
 
-    def __init__(self, tokenizer: Tokenizer, lead: str, lower_case: bool = False):
+    def __init__(self, tokenizer: Tokenizer, lead: str, lower_case: bool = False, marks: _Pieces | None = None):
         self.tokenizer, self.lead, self.lower_case = tokenizer, lead, lower_case
-        self.marks = {mark: self.ids(mark) for mark in ".,"}
+        self.marks = self if marks is None else marks
+        self.tokenize, self.lead_letters = tokenizer.model.tokenize, lead.translate(BYTE_LETTERS)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _PIECES_KEPT:
             self.clear()
-        # A comma or full stop after letters is a token of its own, unless lower case turns the last letter into a letter and a mark.
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha() and piece[:-1].lower().isalpha():
-            ids = self[piece[:-1]] + self.marks[piece[-1]]
-        elif piece.isalpha() and max(piece) < "\u0100":
+        if piece.isalpha() and (piece.isascii() or max(piece) < "\u0100"):
             # A Latin word is one unit, so the vocabulary's model can be asked directly.
-            text = self.lead + (piece.lower() if self.lower_case else piece)
-            letters = text.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], ID_TYPE).tobytes()
+            letters = piece.lower() if self.lower_case else piece
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = [t.id for t in self.tokenize(self.lead_letters + letters)]
+            ids = pack(f"<{len(found)}I", *found)
         else:
-            ids = self.ids(self.lead + piece)
+            # Marks after letters are tokens of their own, unless lower case turns the last letter into a letter and a mark.
+            word = piece.rstrip(_MARKS)
+            if len(word) < len(piece) and word.isalpha() and word.lower().isalpha():
+                ids = self[word] + self.marks[piece[len(word) :]]
+            else:
+                ids = self.ids(self.lead + piece)
         self[piece] = ids
         return ids
 
@@ -84,7 +93,7 @@ class TextEncoder:
         self.keeps_blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.first = _Pieces(self.tokenizer, "", lower_case=not self.keeps_blanks)
         self.line_feed = self.first.ids("\n")
-        self.later = _Pieces(self.tokenizer, " ") if self.keeps_blanks else self.first
+        self.later = _Pieces(self.tokenizer, " ", marks=self.first) if self.keeps_blanks else self.first
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as bytes; none for null."""

@@ -21,7 +21,8 @@ from trendspark.llm.encoding import END_ID, ID_TYPE, text_encoder
 SHARD_TOKENS = 1 << 20
 # Pairs are replaced until none is seen so often in a shard; so many different ones in a round.
 _LEAST_SEEN, _PAIRS = 8, 1 << 14
-_SLOTS = 1 << 20
+# Few enough that their counts stay in a core's cache.
+_SLOTS = 1 << 18
 _SCHEMA = "part long, shard long, n_ids long, doc_ids array<long>, n_tokens array<long>, base long, rules binary, lengths binary, symbols binary"
 
 
@@ -49,24 +50,23 @@ def compress(ids: np.ndarray) -> Grammar:
         pairs = symbols[:-1] << 32 | symbols[1:]
         slots = _slots(pairs)
         # Pairs are counted by slot first, so only those that may be frequent are told apart.
-        often = np.bincount(slots, minlength=_SLOTS)[slots] >= _LEAST_SEEN
-        found, counts = np.unique(pairs[often], return_counts=True)
-        found, counts = found[counts >= _LEAST_SEEN], counts[counts >= _LEAST_SEEN]
-        found = found[np.argsort(-counts, kind="stable")][:_PAIRS]
-        # A pair that shares its slot with a more frequent one waits for another round.
-        found = found[np.sort(np.unique(_slots(found), return_index=True)[1])]
-        if not len(found):
+        often = np.flatnonzero((np.bincount(slots, minlength=_SLOTS) >= _LEAST_SEEN)[slots])
+        found, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
+        best = np.argsort(-counts, kind="stable")[:_PAIRS]
+        best = best[counts[best] >= _LEAST_SEEN]
+        if not len(best):
             break
-        table, symbol = np.full(_SLOTS, -1), np.zeros(_SLOTS, np.int64)
-        table[_slots(found)], symbol[_slots(found)] = found, len(lengths) + np.arange(len(found))
-        hit = np.flatnonzero(table[slots] == pairs)
+        symbol = np.full(len(found), -1)
+        symbol[best] = len(lengths) + np.arange(len(best))
+        symbol = symbol[which]
+        hit, symbol = often[symbol >= 0], symbol[symbol >= 0]
         # Of overlapping hits every second one counts, from the left.
         first = np.r_[True, np.diff(hit) > 1]
         run_start = hit[np.maximum.accumulate(np.where(first, np.arange(len(hit)), 0))]
-        hit = hit[(hit - run_start) % 2 == 0]
-        symbols[hit] = symbol[slots[hit]]
-        symbols = np.delete(symbols, hit + 1)
-        new = np.stack([found >> 32, found & 0xFFFFFFFF], axis=1)
+        counted = (hit - run_start) % 2 == 0
+        symbols[hit[counted]] = symbol[counted]
+        symbols = np.delete(symbols, hit[counted] + 1)
+        new = np.stack([found[best] >> 32, found[best] & 0xFFFFFFFF], axis=1)
         rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, lengths[new].sum(axis=1)])
     return Grammar(base, rules, lengths[base:], symbols)
 
