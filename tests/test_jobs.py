@@ -12,7 +12,7 @@ from trendspark.operators import stats, summary
 from trendspark.operators.merge import merge_snapshot, upsert
 from trendspark.operators.topics import category_convergence, field_newcomers, title_term_trends
 from trendspark.plans import jobs
-from trendspark.sources.records import RECORD_SCHEMA, read_deliveries, read_records, read_tallies
+from trendspark.sources.records import DELIVERY_SCHEMA, RECORD_SCHEMA, read_deliveries, read_records, read_tallies
 
 
 def _same_rows(a, b) -> bool:
@@ -29,6 +29,20 @@ def test_weekly_merge_equals_one_merge_and_repeats_change_nothing(spark, data_di
     assert _same_rows(upsert(state, deliveries.where("batch_no = 0")), state)
 
 
+def test_a_week_saves_only_what_it_changes(spark, scratch):
+    # Made-up records: paper 3 twice in the snapshot, paper 1 delivered twice, the later week with the earlier arrival.
+    record = lambda paper, title: (paper, None, None, title, None, None, None, None, None, "a.X", None, "2024-01-01")
+    snapshot = spark.createDataFrame([record(str(i % 50), f"t{i // 50}") for i in (*range(50), 53)], RECORD_SCHEMA)
+    arrived = [(0, 9, "1", "first"), (1, 5, "1", "late"), (1, 5, "2", "second"), (2, 5, "2", "second"), (2, 6, "new", "third")]
+    rows = [(week, dt.datetime(2026, 7, day), *record(paper, title)) for week, day, paper, title in arrived]
+    merged = jobs.merge_weekly(snapshot, spark.createDataFrame(rows, DELIVERY_SCHEMA), f"{scratch}/weeks")
+    saved = [{r.title for r in spark.read.parquet(f"{scratch}/weeks/week-{week:04d}").collect()} for week in range(3)]
+    assert saved == [{"first"}, {"second"}, {"third"}]
+    titles = {r.paper_id: r.title for r in merged.collect()}
+    assert merged.count() == len(titles) == 51
+    assert (titles["1"], titles["2"], titles["new"], titles["4"]) == ("first", "second", "third", "t0")
+
+
 def _lines(spark, files):
     rows = [(name, i, text) for name, texts in files.items() for i, text in enumerate(texts, 1)]
     return spark.createDataFrame(rows, "file_name string, line_no int, text string")
